@@ -44,14 +44,14 @@ def field(fields: Column, name: str) -> Column:
     """Variant value of ``name``, matched ignoring case (first match wins)."""
     lname = name.lower()
     hit = F.map_filter(fields, lambda k, v: F.lower(k) == F.lit(lname))
-    return F.map_values(hit)[0]
+    return F.try_element_at(F.map_values(hit), F.lit(1))
 
 
 def field_key(fields: Column, name: str) -> Column:
     """The key as spelled in the record for ``name``, matched ignoring case."""
     lname = name.lower()
     hit = F.map_filter(fields, lambda k, v: F.lower(k) == F.lit(lname))
-    return F.map_keys(hit)[0]
+    return F.try_element_at(F.map_keys(hit), F.lit(1))
 
 
 def typed(v: Column, data_type: T.DataType) -> tuple[Column, Column, Column]:
