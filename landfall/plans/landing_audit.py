@@ -47,3 +47,21 @@ def notification_orphans(spark: SparkSession, tables_dir: str, source_name: str
     return reports.orphan_notifications(
         _t(spark, tables_dir, "file_events"), _t(spark, tables_dir, "landing_files"), sid
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+LATE_FILES_SQL = """
+SELECT file_id, source_id, path, modified_at, arrived_at,
+       CAST(floor((epoch_us(arrived_at) - epoch_us(modified_at)) / 86400000000.0) AS INTEGER) AS lag_days
+FROM landing_files
+WHERE epoch_us(arrived_at) - epoch_us(modified_at) > 7 * 86400000000
+"""
+
+REWRITTEN_PATHS_SQL = """
+SELECT any_value(source_id) AS source_id, path, count(*) AS n_versions,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at,
+       arg_max(removed_at IS NOT NULL, arrived_at) AS last_removed
+FROM landing_files
+GROUP BY path
+HAVING count(*) > 1
+"""

@@ -2,9 +2,11 @@
 
 The stream itself carries only file metadata: Spark's ``binaryFile`` source with the
 ``content`` column pruned, so it lists the landing folder, applies the name glob,
-remembers which paths it has seen in its checkpoint, and admits files oldest first
-under ``maxFilesPerTrigger`` / ``maxBytesPerTrigger``. Each micro-batch then runs
-:meth:`Ingest.process_batch`:
+remembers which paths it has seen in its checkpoint, and hands over up to
+``listing_batch_files`` new files per trigger, oldest first. The loader then admits
+them in load batches under both caps (``max_files_per_trigger`` and
+``max_bytes_per_trigger``, whichever is reached first; empty files take no slot), the
+unit of loading and commit. Each trigger runs :meth:`Ingest.process_batch`:
 
 1. collect the batch's files (bounded by the file cap) and fix their chunking, stored
    so that a replay reuses it;
@@ -112,6 +114,7 @@ class IngestConfig:
     partition_columns: tuple[str, ...] = ()
     max_files_per_trigger: int | None = 1000
     max_bytes_per_trigger: str | int | None = None
+    listing_batch_files: int = 10000
     include_existing_files: bool = True
     transform: Callable[[DataFrame], DataFrame] | None = None
     path_root: str | None = None
@@ -297,9 +300,7 @@ class Ingest:
         self.fs.write_text_atomic(cfg.location.rstrip("/") + "/_commits/.stream", "{}")
         if not cfg.include_existing_files:
             self._record_existing()
-        files_cap = cfg.max_files_per_trigger
-        bytes_cap = self.max_bytes if files_cap is None else None
-        manifest = manifest_stream(self.spark, cfg.source, cfg.glob, files_cap, bytes_cap)
+        manifest = manifest_stream(self.spark, cfg.source, cfg.glob, cfg.listing_batch_files, None)
         writer = manifest.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", cfg.checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
@@ -415,8 +416,7 @@ class Ingest:
         if batch_id > 0 and self.fs.exists(prev):
             d = json.loads(self.fs.read_text(prev))
             first = int(d["first_chunk"]) + len(d["chunks"])
-        cap_files = self.cfg.max_files_per_trigger if self.max_bytes is not None else None
-        chunks = plan_chunks([f for f in files if f["length"] > 0], cap_files, self.max_bytes)
+        chunks = plan_chunks([f for f in files if f["length"] > 0], self.cfg.max_files_per_trigger, self.max_bytes)
         self.fs.mkdirs(f"{self.state_dir}/assign")
         self.fs.write_text_atomic(path, json.dumps({"first_chunk": first, "chunks": [[f["path"] for f in c] for c in chunks]}))
         return first, chunks
@@ -474,9 +474,11 @@ class Ingest:
     def _record_failure(self, path: str, new: list[str]) -> None:
         d = f"{self.state_dir}/failures"
         self.fs.mkdirs(d)
+        import time
         import uuid
 
-        self.fs.write_text_atomic(f"{d}/{uuid.uuid4().hex}.json", json.dumps({"path": path, "columns": new}))
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}.json"
+        self.fs.write_text_atomic(f"{d}/{name}", json.dumps({"path": path, "columns": new}))
 
     def last_failure(self) -> dict | None:
         """The most recent file that failed the stream for new columns, if any."""
@@ -573,6 +575,107 @@ class Ingest:
         probe = self.spark.createDataFrame([], sv.schema)
         return self.cfg.transform(probe).schema
 
+    # ---------------------------------------------------------------- preview
+    def preview(self, n: int = 1000) -> DataFrame:
+        """Up to ``n`` rows of the stream, bound exactly as loading would, without writing a table.
+
+        Runs the manifest stream once over what is there now with a throwaway
+        checkpoint, stops as soon as ``n`` rows are held, and leaves no stream running.
+        At most ``n`` rows reach the driver.
+        """
+        import uuid
+
+        cfg = self.cfg
+        sv = self.schema_version()
+        held: list = []
+        schema = T.StructType([f for f in sv.schema.fields])
+
+        def batch(df: DataFrame, batch_id: int) -> None:
+            if len(held) >= n:
+                return
+            paths = [r[0] for r in df.select(path_key(F.col("path"))).where(F.col("length") > 0).collect()]
+            if not paths:
+                return
+            if cfg.file_format == "json":
+                good, _ = self.binder.bind_json(paths, sv)
+                parts = [good]
+            else:
+                headers = self.binder.headers(paths)
+                groups: dict[tuple, list[str]] = {}
+                for p in paths:
+                    h = headers.get(p)
+                    if h and len(set(normalise_names(h))) == len(h):
+                        groups.setdefault(tuple(h), []).append(p)
+                parts = [self.binder.bind_csv(g, list(h), sv) for h, g in groups.items()]
+            for part in parts:
+                need = n - len(held)
+                if need <= 0:
+                    break
+                held.extend(part.drop("_file").limit(need).collect())
+
+        q = (
+            manifest_stream(self.spark, cfg.source, cfg.glob, cfg.listing_batch_files, None)
+            .writeStream.foreachBatch(batch)
+            .option("checkpointLocation", f"{cfg.checkpoint.rstrip('/')}-preview-{uuid.uuid4().hex[:8]}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+        return self.spark.createDataFrame(held[:n], schema)
+
+    # --------------------------------------------------------------- rewrites
+    def record_rewrites(self) -> int:
+        """Add ``ignored_rewrite`` ledger rows for files written over a path already loaded.
+
+        A listing stream never loads a second file at a path it has seen; this compares
+        the current listing with the ledger so such versions are at least recorded.
+        """
+        if not self.fs.exists(self.ledger_location):
+            return 0
+        import uuid
+
+        listed = list_files(self.spark, self.cfg.source, self.cfg.glob).select(
+            relative_to(path_key(F.col("path")), self.cfg.path_root).alias("path"),
+            "length",
+            F.col("modificationTime").alias("modification_time"),
+        )
+        ledger = self.ledger()
+        known_paths = ledger.where(F.col("status") != "ignored_rewrite").select("path").distinct()
+        new = listed.join(known_paths, "path", "left_semi").join(
+            ledger.select("path", "modification_time"), ["path", "modification_time"], "left_anti"
+        )
+        rows = new.select(
+            "path",
+            "length",
+            "modification_time",
+            F.lit(None).cast("bigint").alias("batch_id"),
+            F.lit(None).cast("bigint").alias("chunk_id"),
+            F.lit(None).cast("int").alias("schema_version"),
+            F.lit("ignored_rewrite").alias("status"),
+            F.lit(0).cast("bigint").alias("n_rows"),
+            F.lit(None).cast("string").alias("detail"),
+        ).persist()
+        n = rows.count()
+        if n:
+            self.committer.commit(f"rewrites-{uuid.uuid4().hex[:12]}", [Output(rows.coalesce(1), self.ledger_location)])
+        rows.unpersist()
+        return n
+
+    def progress_log(self) -> DataFrame:
+        """The loader's progress log as a table: ``(batch_id, path)`` per admitted file.
+
+        Each stored assignment lists a trigger's load batches; batch ids run on across
+        triggers. A replay reuses the stored assignment, so no entry repeats.
+        """
+        raw = self.spark.read.schema("first_chunk bigint, chunks array<array<string>>").json(
+            f"{self.state_dir}/assign/*.json"
+        )
+        per_batch = raw.select("first_chunk", F.posexplode("chunks").alias("i", "paths"))
+        return per_batch.select(
+            (F.col("first_chunk") + F.col("i")).alias("batch_id"),
+            F.explode("paths").alias("path"),
+        ).select("batch_id", relative_to(F.col("path"), self.cfg.path_root).alias("path"))
+
     # ---------------------------------------------------------------- readers
     def ledger(self) -> DataFrame:
         """The per-file ledger: one row per file the stream admitted."""
