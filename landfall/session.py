@@ -135,3 +135,33 @@ class HadoopFS:
         if not fs.rename(self._path(tmp), self._path(p)):
             return False
         return True
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str) -> None:
+    """Make a Python package importable on executors by zipping it and adding it to the session.
+
+    Functions handed to ``mapInPandas`` are pickled by reference to their module, so the
+    module must import on every executor. The zip goes to the shared checkpoint folder.
+    """
+    import os
+    import zipfile
+
+    package_dir = os.path.abspath(package_dir)
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    parent, name = os.path.split(package_dir)
+    target_dir = checkpoint_root(spark).replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"{name}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

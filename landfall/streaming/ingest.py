@@ -403,9 +403,9 @@ class Ingest:
         out.sort(key=lambda f: (f["mtime"].timestamp() if f["mtime"] is not None else 0.0, f["path"]))
         return out
 
-    def _assignment(self, batch_id: int, files: list[dict]) -> tuple[int, list[list[dict]]]:
-        """Chunks of this batch, stored on first sight and reused on replay."""
-        path = f"{self.state_dir}/assign/{batch_id:012d}.json"
+    def _assignment(self, tag: str, batch_id: int, files: list[dict]) -> tuple[int, list[list[dict]]]:
+        """Load batches of this trigger, stored on first sight and reused on replay."""
+        path = f"{self.state_dir}/assign/{tag}.json"
         by_path = {f["path"]: f for f in files}
         if self.fs.exists(path):
             d = json.loads(self.fs.read_text(path))
@@ -413,7 +413,7 @@ class Ingest:
             return int(d["first_chunk"]), chunks
         first = 0
         prev = f"{self.state_dir}/assign/{batch_id - 1:012d}.json"
-        if batch_id > 0 and self.fs.exists(prev):
+        if tag.isdigit() and batch_id > 0 and self.fs.exists(prev):
             d = json.loads(self.fs.read_text(prev))
             first = int(d["first_chunk"]) + len(d["chunks"])
         chunks = plan_chunks([f for f in files if f["length"] > 0], self.cfg.max_files_per_trigger, self.max_bytes)
@@ -423,25 +423,41 @@ class Ingest:
 
     def process_batch(self, batch_df: DataFrame, batch_id: int) -> None:
         files = self._batch_files(batch_df, batch_id)
+        self.load_files(files, f"{batch_id:012d}", batch_id)
+
+    def load_files(self, files: list[dict], tag: str, batch_id: int, detail: str | None = None) -> None:
+        """Load ``files`` (``path``, ``length``, ``mtime``) as one trigger identified by ``tag``.
+
+        Used by the listing stream, the notification stream and the backfill; the tag
+        keys the stored assignment and the commits, so a replay writes nothing twice.
+        """
         if not files:
             return
-        first_chunk, chunks = self._assignment(batch_id, files)
+        first_chunk, chunks = self._assignment(tag, batch_id, files)
         sid = self._stream_id()
-        sv = self.store.latest()
+        sv = self.schema_version()
         if self.cfg.file_format == "json":
             layouts = self.binder.json_layouts([f["path"] for f in files if f["length"] > 0])
         else:
             layouts = self.binder.headers([f["path"] for f in files if f["length"] > 0])
         status = self._apply_drift(files, layouts, sv)
         sv = self.store.latest()
+        loaded_any = False
+        empty = [f for f in files if f["length"] == 0]
+        if empty:
+            chunks = chunks + [empty]
         for i, chunk in enumerate(chunks):
             if not chunk:
                 continue
-            chunk_id = first_chunk + i
-            key = f"{sid}-b{batch_id:08d}-c{chunk_id:08d}"
+            chunk_id = first_chunk + i if i < len(chunks) - (1 if empty else 0) else None
+            key = f"{sid}-t{tag}-c{i:08d}"
             if self.committer.is_done(key):
                 continue
-            self._load_chunk(key, batch_id, chunk_id, chunk, layouts, status, sv)
+            self._load_chunk(key, batch_id, chunk_id, chunk, layouts, status, sv, detail)
+            loaded_any = True
+        if loaded_any and self.cfg.table:
+            register_table(self.spark, self.cfg.table, self.cfg.location, self._table_schema(sv), tuple(self.cfg.partition_columns))
+            refresh(self.spark, self.cfg.table, partitioned=bool(self.cfg.partition_columns))
         self._fault("after_commit")
 
     # ------------------------------------------------------------------ drift
@@ -513,7 +529,7 @@ class Ingest:
         self._fault("after_schema_store")
 
     # ------------------------------------------------------------------- load
-    def _load_chunk(self, key, batch_id, chunk_id, chunk, layouts, status, sv) -> None:
+    def _load_chunk(self, key, batch_id, chunk_id, chunk, layouts, status, sv, detail=None) -> None:
         cfg = self.cfg
         loaded = [f for f in chunk if status.get(f["path"]) == "loaded" and f["length"] > 0]
         parts: list[DataFrame] = []
@@ -551,7 +567,7 @@ class Ingest:
                 st = status.get(f["path"], "loaded")
                 n = counts.get(f["path"], 0) if st == "loaded" else 0
                 ledger_rows.append(
-                    (f["path"], f["length"], f["mtime"], batch_id, chunk_id, sv.version, st, n, None)
+                    (f["path"], f["length"], f["mtime"], batch_id, chunk_id, sv.version, st, n, detail)
                 )
             ledger = self.spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).withColumn(
                 "path", relative_to(F.col("path"), cfg.path_root)
@@ -565,9 +581,6 @@ class Ingest:
             self.committer.commit(key, outputs)
         finally:
             data.unpersist()
-        if cfg.table:
-            register_table(self.spark, cfg.table, cfg.location, self._table_schema(sv), tuple(cfg.partition_columns))
-            refresh(self.spark, cfg.table, partitioned=bool(cfg.partition_columns))
 
     def _table_schema(self, sv: SchemaVersion) -> T.StructType:
         if self.cfg.transform is None:
@@ -668,7 +681,7 @@ class Ingest:
         triggers. A replay reuses the stored assignment, so no entry repeats.
         """
         raw = self.spark.read.schema("first_chunk bigint, chunks array<array<string>>").json(
-            f"{self.state_dir}/assign/*.json"
+            f"{self.state_dir}/assign/[0-9]*.json"
         )
         per_batch = raw.select("first_chunk", F.posexplode("chunks").alias("i", "paths"))
         return per_batch.select(
