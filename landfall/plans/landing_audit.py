@@ -49,7 +49,7 @@ def notification_orphans(spark: SparkSession, tables_dir: str, source_name: str
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# SQL stating the expected result (DuckDB dialect, tables registered as views under their names).
 LATE_FILES_SQL = """
 SELECT file_id, source_id, path, modified_at, arrived_at,
        CAST(floor((epoch_us(arrived_at) - epoch_us(modified_at)) / 86400000000.0) AS INTEGER) AS lag_days
