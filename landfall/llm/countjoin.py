@@ -124,8 +124,8 @@ class CountTree:
         return points[np.minimum(self.counts[points], counts).sum(axis=1) >= share * (self.sizes[points] + size)]
 
 
-def linked(sets: list[np.ndarray], known: np.ndarray, asking: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the sets with a similarity of ``percent`` or more into their components.
+def joined_sets(sets: list[np.ndarray], known: np.ndarray, asking: np.ndarray, percent: int) -> np.ndarray:
+    """Labels of the components that the sets form by similarities of ``percent`` or more.
 
     ``known`` has a label for sets that are already joined; only sets that are ``asking``
     are compared with the others. Pairs that earlier links join are not compared.
@@ -137,32 +137,34 @@ def linked(sets: list[np.ndarray], known: np.ndarray, asking: np.ndarray, percen
     tree = CountTree(counts, sizes)
     _, label = np.unique(known, return_inverse=True)
     members = {i: np.flatnonzero(label == i) for i in range(label.max() + 1)} if len(sets) else {}
-    share, links = percent / (100 + percent) - 1e-12, []
+    share = percent / (100 + percent) - 1e-12
     for i in np.flatnonzero(asking).tolist():
         for j in tree.search(counts[i], int(sizes[i]), share).tolist():
             if label[i] == label[j]:
                 continue
             both = np.intersect1d(sets[i], sets[j], assume_unique=True).size
             if 100 * both >= percent * (sizes[i] + sizes[j] - both):
-                links.append((i, j))
                 small, large = sorted((label[i], label[j]), key=lambda x: len(members[x]))
                 label[members[small]] = large
                 members[large] = np.concatenate([members[large], members.pop(small)])
-    return links
+    return label
 
 
 def _link_group(size: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         sets = list(shingle_sets(table["text"].combine_chunks(), size))
-        links = linked(sets, table["known"].to_numpy(), table["asking"].to_numpy(), percent)
-        pairs = nodes[np.array(links, dtype=np.int64).reshape(-1, 2)]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        label = joined_sets(sets, table["known"].to_numpy(), table["asking"].to_numpy(), percent)
+        root = np.full(label.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(root, label, nodes)
+        root = root[label]
+        return pa.table({"a": nodes[root < nodes], "b": root[root < nodes]})
 
     return run
 
 
 def _links(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Each document of a tree with the smallest one of its component there."""
     return texts.groupBy("tree").applyInArrow(_link_group(size, percent), "a long, b long")
 
 
@@ -193,10 +195,9 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     trees = math.ceil(max(total[0] / TREE_DOCS, (total[1] or 0) / TREE_BYTES)) * 2 + 1
 
     small = members.where("parts = 1").select("node", "text", F.col("node").alias("known"), F.lit(True).alias("asking"), F.pmod(F.xxhash64("root"), F.lit(trees)).alias("tree"))
-    links = _links(small, size, percent)
+    roots = _links(small, size, percent).toDF("node", "root")
     if (total[2] or 0) > 1:
-        links = links.unionByName(_link_large(members.where("parts > 1"), size, percent))
-    roots = components(links)
+        roots = roots.unionByName(components(_link_large(members.where("parts > 1"), size, percent)))
 
     named = sketches.join(roots, "node", "left").withColumn("root", F.when(F.expr("n_shingles > 0 AND id IS NOT NULL"), F.coalesce("root", "node")))
     lowest_id = named.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("component_id"))

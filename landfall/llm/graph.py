@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.session import ensure_checkpoint_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost nothing.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``; a session without one gets one under its warehouse."""
+    return ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
 
-    A session without ``spark.checkpoint.dir`` gets one under its warehouse.
-    """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so lost executors cost nothing."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
@@ -25,16 +26,18 @@ def components(edges: DataFrame) -> DataFrame:
     and small stars (Kiveris et al., 2014): a number of passes that grows with the logarithm
     of the longest path, each over pre-aggregated minima, so no node's neighbours meet in one task.
     """
-    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    before = None
-    while True:
+    edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    edges = saved(edges.distinct())
+    done = False
+    while not done:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        edges = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        edges = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
         moved = edges.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
         edges = saved(moved.select("e.*").where("a > b").distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
+        # Done when every node has one edge to a root, and no root has an edge of its own.
+        ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e")).select("e.*")
+        ups = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+        done = ups.where("up > 1 OR up = 1 AND least = 0").isEmpty()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))

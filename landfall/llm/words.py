@@ -106,6 +106,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0] : at[-1]], at - at[0]
 
 
+def span_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A sum over each span, in which a value counts by its place in the span. Overwrites ``values``."""
+    values *= _powers("up", _BASE, len(values))
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values, out=total[1:])
+    return (total[end] - total[start]) * _powers("down", _INVERSE, len(values) + 1)[start]
+
+
 def split(texts: pa.Array, table: np.ndarray) -> Words:
     """Words of whole texts: maximal runs of bytes with a value in ``table``."""
     data, at = text_bytes(texts)
@@ -121,9 +129,4 @@ def split(texts: pa.Array, table: np.ndarray) -> Words:
     cuts = cuts[cuts > 0]
     ends[cuts - 1] = inside[cuts - 1]
     start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    values *= _powers("up", _BASE, n)
-    total = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(values, out=total[1:])
-    hashes = total[end] - total[start]
-    hashes *= _powers("down", _INVERSE, n)[start] if n else hashes
-    return Words(data, start, end, np.searchsorted(start, at), mix(hashes))
+    return Words(data, start, end, np.searchsorted(start, at), mix(span_sums(values, start, end)))
