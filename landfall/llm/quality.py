@@ -24,6 +24,7 @@ TEXT_FEATURES, PAGE_FEATURES = 1 << 22, 1 << 12
 ROUNDS, SURE = 3, 0.97
 #: Standard deviations by which a feature's labels must differ from the average to count.
 LEAST_DEVIATION = 3.5
+LEAST_DOCS = 4
 
 
 @dataclass
@@ -38,9 +39,20 @@ class View:
         first = np.r_[0, np.cumsum(size)]
         return View(self.features[np.repeat(self.first[:-1][rows] - first[:-1], size) + np.arange(first[-1])], first)
 
+    def only(self, wanted: np.ndarray) -> View:
+        """The same documents with those features that are ``wanted``."""
+        kept = wanted[self.features]
+        before = np.zeros(len(kept) + 1, dtype=np.int32)
+        np.cumsum(kept, out=before[1:])
+        return View(self.features[kept], before[self.first])
+
     def sums(self, weights: np.ndarray) -> np.ndarray:
-        total = np.r_[0.0, np.cumsum(weights[self.features], dtype=np.float64)]
-        return total[self.first[1:]] - total[self.first[:-1]]
+        out = []
+        for a in range(0, len(self.first) - 1, 1000):
+            first = self.first[a : a + 1001]
+            total = np.r_[0.0, np.cumsum(weights[self.features[first[0] : first[-1]]], dtype=np.float64)]
+            out.append(total[first[1:] - first[0]] - total[first[:-1] - first[0]])
+        return np.concatenate(out) if out else np.zeros(0)
 
 
 def text_view(texts: pa.Array, wanted: np.ndarray | None = None) -> View:
@@ -93,24 +105,23 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(view: View, good: np.ndarray, n_features: int, steps: int = 60, least_docs: int = 4) -> np.ndarray:
+def fit(view: View, good: np.ndarray, n_features: int, steps: int = 60) -> np.ndarray:
     """Weights of a logistic regression, its intercept last.
 
     A feature counts by its log-odds among the labels, drawn towards none if few documents
     have it, so a rare but certain sign weighs more than many common words. Features of
-    fewer than ``least_docs`` documents, or with odds that chance could give, are left out.
+    fewer than ``LEAST_DOCS`` documents, or with odds that chance could give, are left out.
     """
     size, share = np.diff(view.first), good.mean()
     docs = np.bincount(view.features, minlength=n_features)
-    with_good = np.bincount(view.features, np.repeat(good, size), n_features)
+    with_good = np.bincount(view.features[np.repeat(good > 0.5, size)], minlength=n_features)
     odds = np.log((with_good + 8 * share) / share) - np.log((docs - with_good + 8 * (1 - share)) / (1 - share))
     deviation = np.abs(with_good - share * docs) / np.sqrt(np.maximum(docs, 1) * share * (1 - share))
-    used = np.flatnonzero((docs >= least_docs) & (deviation > LEAST_DEVIATION))
+    used = np.flatnonzero((docs >= LEAST_DOCS) & (deviation > LEAST_DEVIATION))
     place = np.full(n_features, -1, dtype=np.int32)
     place[used] = np.arange(len(used))
-    features = place[view.features]
-    kept = features >= 0
-    view = View(features[kept], np.r_[0, np.cumsum(kept)][view.first])
+    view = view.only(place >= 0)
+    view = View(place[view.features], view.first)
     size, scale = np.diff(view.first), np.r_[odds[used], 1.0]
     weights, seen = np.zeros(len(scale)), np.full(len(scale), 1e-8)
     for _ in range(steps):
@@ -186,7 +197,7 @@ def _views(batch: pa.RecordBatch, a: int, b: int, text_col: str, metadata: list[
     return text_view(texts, wanted), page_view(texts, [batch[c][a:b].to_numpy() for c in metadata])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = ("source", "lang"), most_labelled: int = 12000, most_unlabelled: int = 6000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = ("source", "lang"), most_labelled: int = 10000, most_unlabelled: int = 4000) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a document is good.
 
     ``labels`` has ``id_col`` and ``good`` (1 or 0). Training takes at most ``most_labelled``
@@ -218,7 +229,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if len(set(good[set_apart(good)].tolist())) < 2:
         return docs.drop("quality_score").withColumn("quality_score", F.lit(1.0))
     lists = [table[c].combine_chunks() for c in ("_text_view", "_page_view")]
+    del table
     views = [View(x.flatten().to_numpy(), np.r_[0, np.cumsum(x.value_lengths().to_numpy())]) for x in lists]
+    del lists
+    views = [v.only(np.bincount(v.features, minlength=n) >= LEAST_DOCS) for v, n in zip(views, (TEXT_FEATURES, PAGE_FEATURES))]
     model = docs.sparkSession.sparkContext.broadcast(co_train(*views, good))
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
