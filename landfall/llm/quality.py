@@ -115,14 +115,16 @@ def fit(view: View, good: np.ndarray, n_features: int, steps: int = 60) -> np.nd
     size, share = np.diff(view.first), good.mean()
     docs = np.bincount(view.features, minlength=n_features)
     with_good = np.bincount(view.features[np.repeat(good > 0.5, size)], minlength=n_features)
+    used = np.flatnonzero(docs >= LEAST_DOCS)
+    docs, with_good = docs[used], with_good[used]
     odds = np.log((with_good + 8 * share) / share) - np.log((docs - with_good + 8 * (1 - share)) / (1 - share))
-    deviation = np.abs(with_good - share * docs) / np.sqrt(np.maximum(docs, 1) * share * (1 - share))
-    used = np.flatnonzero((docs >= LEAST_DOCS) & (deviation > LEAST_DEVIATION))
+    sure = np.abs(with_good - share * docs) > LEAST_DEVIATION * np.sqrt(docs * share * (1 - share))
+    used, odds = used[sure], odds[sure]
     place = np.full(n_features, -1, dtype=np.int32)
     place[used] = np.arange(len(used))
     view = view.only(place >= 0)
     view = View(place[view.features], view.first)
-    size, scale = np.diff(view.first), np.r_[odds[used], 1.0]
+    size, scale = np.diff(view.first), np.r_[odds, 1.0]
     weights, seen = np.zeros(len(scale)), np.full(len(scale), 1e-8)
     for _ in range(steps):
         error = (sigmoid(view.sums(weights * scale) + weights[-1]) - good) / len(good)
@@ -197,7 +199,7 @@ def _views(batch: pa.RecordBatch, a: int, b: int, text_col: str, metadata: list[
     return text_view(texts, wanted), page_view(texts, [batch[c][a:b].to_numpy() for c in metadata])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = ("source", "lang"), most_labelled: int = 10000, most_unlabelled: int = 4000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", metadata: tuple[str, ...] = ("source", "lang"), most_labelled: int = 8000, most_unlabelled: int = 3000) -> DataFrame:
     """``docs`` with ``quality_score``, the probability that a document is good.
 
     ``labels`` has ``id_col`` and ``good`` (1 or 0). Training takes at most ``most_labelled``
