@@ -19,6 +19,7 @@ from landfall.functions.paths import local_path
 
 _BOM = "﻿"
 _CHUNK = 1 << 16
+_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _open(path: str):
@@ -26,7 +27,9 @@ def _open(path: str):
     if "://" in p:
         from pyarrow import fs as pafs
 
-        filesystem, inner = pafs.FileSystem.from_uri(p)
+        # Spark's names for object stores; others are the same in both.
+        scheme, rest = p.split("://", 1)
+        filesystem, inner = pafs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{rest}")
         return filesystem.open_input_stream(inner)
     return open(p, "rb")
 

@@ -67,7 +67,8 @@ class BatchCommitter:
                 continue
             parent = dst.rsplit("/", 1)[0]
             self.fs.mkdirs(parent)
-            self.fs.rename(src, dst)
+            if not self.fs.rename(src, dst):
+                raise OSError(f"batch {key} is not complete: {src} could not be renamed to {dst}")
             if i == 0:
                 self.fault("mid_rename")
         self.fs.write_text_atomic(f"{self.commit_dir}/{key}.done", "{}")

@@ -9,6 +9,7 @@ test session, does :func:`ensure_checkpoint_dir` set one.
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +60,10 @@ class HadoopFS:
     def exists(self, p: str) -> bool:
         return bool(self._fs(p).exists(self._path(p)))
 
+    def modified_at(self, p: str) -> datetime:
+        """When the file was last modified, to the millisecond."""
+        return datetime.fromtimestamp(self._fs(p).getFileStatus(self._path(p)).getModificationTime() / 1000, UTC)
+
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 

@@ -393,7 +393,7 @@ class Ingest:
             missing = [p for p in extra if p not in seen and self.fs.exists(p)]
             if missing:
                 zero = self.spark.createDataFrame(
-                    [(p, 0, None) for p in missing], "path string, length bigint, modificationTime timestamp"
+                    [(p, 0, self.fs.modified_at(p)) for p in missing], "path string, length bigint, modificationTime timestamp"
                 )
                 listed = listed.unionByName(zero)
         if not self.cfg.include_existing_files and self.fs.exists(self._existing_path() + "/_SUCCESS"):
