@@ -4,12 +4,14 @@ One classifier sees the text's words, the other the page: its source, language,
 layout. In each round, either gives the other the unlabelled documents that it is sure
 about. Labels kept apart then calibrate the two and weigh them against each other.
 
-Training uses bounded samples; the models are a few megabytes of weights, and every
-document is scored.
+Training uses a bounded sample, which one task holds; only the weights it finds reach the
+driver, and every document is scored.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -155,6 +157,16 @@ class Model:
     calibration: list[np.ndarray]
     combined: np.ndarray
 
+    def __getstate__(self) -> dict:
+        """Few features of the text have a weight, so only theirs are stored."""
+        used = np.flatnonzero(self.text)
+        return self.__dict__ | {"text": (len(self.text), used.astype(np.int32), self.text[used])}
+
+    def __setstate__(self, state: dict) -> None:
+        size, used, weights = state["text"]
+        self.__dict__.update(state, text=np.zeros(size, weights.dtype))
+        self.text[used] = weights
+
     def views(self, text: View, page: View) -> np.ndarray:
         raw = [text.sums(self.text) + self.text[-1], page.sums(self.page) + self.page[-1]]
         both = [np.clip(c[0] * r + c[1], -12, 12) for c, r in zip(self.calibration, raw)]
@@ -194,6 +206,23 @@ def co_train(text: View, page: View, good: np.ndarray, rounds: int = ROUNDS) ->
     return model
 
 
+def _joined(batches: list[pa.RecordBatch], column: str, n_features: int) -> View:
+    """The documents of all batches, without the features that fewer than ``LEAST_DOCS`` of them have."""
+    features = np.concatenate([b[column].flatten().to_numpy() for b in batches])
+    size = np.concatenate([b[column].value_lengths().to_numpy() for b in batches])
+    return View(features, np.r_[0, np.cumsum(size)]).only(np.bincount(features, minlength=n_features) >= LEAST_DOCS)
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One model for all rows, or none if a random fifth of the labels doesn't hold both kinds."""
+    held = [b for b in batches if b.num_rows]
+    good = np.concatenate([np.zeros(0), *(b["_good"].to_numpy() for b in held)])
+    if len(set(good[set_apart(good)].tolist())) == 2:
+        text, page = _joined(held, "_text_view", TEXT_FEATURES), _joined(held, "_page_view", PAGE_FEATURES)
+        held.clear()
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(co_train(text, page, good))], pa.binary())})
+
+
 def _views(batch: pa.RecordBatch, a: int, b: int, text_col: str, metadata: list[str], wanted: np.ndarray | None = None) -> tuple[View, View]:
     texts = batch[text_col][a:b]
     return text_view(texts, wanted), page_view(texts, [batch[c][a:b].to_numpy() for c in metadata])
@@ -226,16 +255,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return [pa.array(x, pa.list_(pa.int32())) for x in out]
 
     features = add_columns(sample, featurize, "_text_view array<int>, _page_view array<int>")
-    table = features.select(F.col(id_col).alias("id"), "_good", "_text_view", "_page_view").toArrow().sort_by("id")
-    good = table["_good"].to_numpy()
-    if len(set(good[set_apart(good)].tolist())) < 2:
+    trained = features.repartition(1).sortWithinPartitions(id_col).select("_good", "_text_view", "_page_view").mapInArrow(_train, "model binary").first()
+    if trained is None:
         return docs.drop("quality_score").withColumn("quality_score", F.lit(1.0))
-    lists = [table[c].combine_chunks() for c in ("_text_view", "_page_view")]
-    del table
-    views = [View(x.flatten().to_numpy(), np.r_[0, np.cumsum(x.value_lengths().to_numpy())]) for x in lists]
-    del lists
-    views = [v.only(np.bincount(v.features, minlength=n) >= LEAST_DOCS) for v, n in zip(views, (TEXT_FEATURES, PAGE_FEATURES))]
-    model = docs.sparkSession.sparkContext.broadcast(co_train(*views, good))
+    model = docs.sparkSession.sparkContext.broadcast(pickle.loads(trained.model))
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array(np.concatenate([model.value.score(*_views(batch, a, b, text_col, hashed, model.value.text)) for a, b in slices(batch[text_col])]))]
