@@ -15,21 +15,16 @@ from typing import Iterator
 
 import pandas as pd
 
-from landfall.functions.paths import local_path
+from landfall.functions.paths import arrow_filesystem, local_path
 
 _BOM = "﻿"
 _CHUNK = 1 << 16
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def _open(path: str):
     p = local_path(path)
     if "://" in p:
-        from pyarrow import fs as pafs
-
-        # Spark's names for object stores; others are the same in both.
-        scheme, rest = p.split("://", 1)
-        filesystem, inner = pafs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}://{rest}")
+        filesystem, inner = arrow_filesystem(p)
         return filesystem.open_input_stream(inner)
     return open(p, "rb")
 

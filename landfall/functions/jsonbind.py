@@ -22,7 +22,7 @@ def read_json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     A record starts at each line beginning with ``{`` and may span lines. The text
     reader splits on ``\\n{``, which keeps large files splittable across tasks; the
-    brace eaten by the separator is put back.
+    brace eaten by the separator is put back. A record cut off after its brace is kept.
     """
     if not paths:
         return spark.createDataFrame([], "file_path string, record string")
@@ -30,9 +30,7 @@ def read_json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     rec = F.col("value")
     restored = F.when(rec.startswith("{"), rec).otherwise(F.concat(F.lit("{"), rec))
     cleaned = F.regexp_replace(restored, r"[\r\n]+$", "")
-    return raw.select(F.col("_metadata.file_path").alias("file_path"), cleaned.alias("record")).where(
-        F.col("record") != "{"
-    )
+    return raw.select(F.col("_metadata.file_path").alias("file_path"), cleaned.alias("record"))
 
 
 def parse_record(record: Column) -> Column:

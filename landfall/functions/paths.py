@@ -72,6 +72,21 @@ def local_path(path: str) -> str:
     return path
 
 
+#: Spark's names for object stores whose scheme is another one in Arrow.
+ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_filesystem(path: str):
+    """The Arrow file system that holds ``path``, and the path inside it."""
+    from pyarrow import fs
+
+    p = local_path(path)
+    if "://" not in p:
+        return fs.LocalFileSystem(), p
+    scheme, rest = p.split("://", 1)
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{rest}")
+
+
 def partition_value(col: Column, name: str) -> Column:
     """Value of ``name`` taken from a ``name=value`` directory in the path, else NULL."""
     pattern = r"(?:^|/)" + re.escape(name) + r"=([^/]*)/"

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.paths import local_path, relative_to
+from landfall.functions.paths import arrow_filesystem, local_path, relative_to
 
 INVENTORY_SCHEMA = "path string, length bigint, modificationTime timestamp"
 
@@ -24,11 +24,11 @@ def _walk(root: str):
     if "://" in root:
         from pyarrow import fs as pafs
 
-        filesystem, inner = pafs.FileSystem.from_uri(root)
+        filesystem, inner = arrow_filesystem(root)
         infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
         for info in infos:
             if info.type == pafs.FileType.File:
-                yield info.path, info.size, info.mtime_ns
+                yield root + info.path[len(inner.rstrip("/")) :], info.size, info.mtime_ns
         return
     if os.path.isfile(root):
         st = os.stat(root)

@@ -2,14 +2,14 @@
 
 The stream itself carries only file metadata: Spark's ``binaryFile`` source with the
 ``content`` column pruned, so it lists the landing folder, applies the name glob,
-remembers which paths it has seen in its checkpoint, and hands over up to
-``listing_batch_files`` new files per trigger, oldest first. The loader then admits
+remembers which paths it has seen in its checkpoint, and hands over all new files at
+each trigger. The loader then admits
 them in load batches under both caps (``max_files_per_trigger`` and
 ``max_bytes_per_trigger``, whichever is reached first; empty files take no slot), the
 unit of loading and commit. Each trigger runs :meth:`Ingest.process_batch`:
 
-1. collect the batch's files (bounded by the file cap) and fix their chunking, stored
-   so that a replay reuses it;
+1. collect the names of the trigger's files, which Spark's source has listed on the driver
+   as well, and fix their load batches, stored so that a replay reuses them;
 2. read every file's header (CSV) or key set (JSON) on executors;
 3. apply the drift policy to the whole batch before anything is written; a new
    column either joins the schema as the next stored version (``addNewColumns``,
@@ -40,13 +40,15 @@ from pyspark.sql import types as T
 
 from landfall.functions import jsonbind
 from landfall.functions.csvtext import HEADER_SCHEMA, normalise_names, read_headers
-from landfall.functions.paths import escape_glob, partition_value, path_key, relative_to, strip_scheme
+from landfall.functions.globs import name_matches
+from landfall.functions.paths import file_name, is_hidden_name, local_path, partition_value, path_key, relative_to, strip_scheme
 from landfall.functions.typing import merge_types, parses_as, rescue_json, spark_type, value_type
 from landfall.operators.admission import parse_bytes, plan_chunks
 from landfall.operators.binding import Binder, csv_group
 from landfall.operators.schema_store import SchemaStore, SchemaVersion
 from landfall.operators.tables import BatchCommitter, Output, add_missing_columns, refresh, register_table
 from landfall.session import HadoopFS
+from landfall.sources.listing import inventory
 
 RESCUED = "_rescued_data"
 MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
@@ -114,7 +116,6 @@ class IngestConfig:
     partition_columns: tuple[str, ...] = ()
     max_files_per_trigger: int | None = 1000
     max_bytes_per_trigger: str | int | None = None
-    listing_batch_files: int = 10000
     include_existing_files: bool = True
     transform: Callable[[DataFrame], DataFrame] | None = None
     path_root: str | None = None
@@ -169,14 +170,17 @@ def manifest_stream(
 
 
 def list_files(spark: SparkSession, source: str, glob: str | None = None) -> DataFrame:
-    """Batch listing of the files under ``source`` that a stream would consider.
+    """The files under ``source`` that a stream would consider, empty ones included.
 
-    ``content`` is never selected, so the scan reads no file bodies.
+    Times are in milliseconds, as the stream reports them.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(source).select("path", "length", "modificationTime")
+    path = F.col("path")
+    hidden = is_hidden_name(path) | path.rlike(r"(^|/)[_.][^/=]*/")
+    return inventory(spark, source).where(name_matches(file_name(path), glob or "*") & ~hidden).select(
+        F.concat(F.lit(local_path(source).rstrip("/") + "/"), path).alias("path"),
+        "length",
+        F.date_trunc("millisecond", "modificationTime").alias("modificationTime"),
+    )
 
 
 class Ingest:
@@ -227,7 +231,7 @@ class Ingest:
             return SchemaVersion(0, T.StructType(fields), rescued)
         from landfall.operators.admission import inference_sample
 
-        files = list_files(self.spark, cfg.source, cfg.glob)
+        files = list_files(self.spark, cfg.source, cfg.glob).where("length > 0")
         sample = inference_sample(files, cfg.sample_files, cfg.sample_bytes)
         paths = [r["path"] for r in sample.orderBy(F.col("modificationTime").asc(), "path").select("path").collect()]
         if not paths:
@@ -300,7 +304,7 @@ class Ingest:
         self.fs.write_text_atomic(cfg.location.rstrip("/") + "/_commits/.stream", "{}")
         if not cfg.include_existing_files:
             self._record_existing()
-        manifest = manifest_stream(self.spark, cfg.source, cfg.glob, cfg.listing_batch_files, None)
+        manifest = manifest_stream(self.spark, cfg.source, cfg.glob)
         writer = manifest.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", cfg.checkpoint)
         if query_name:
             writer = writer.queryName(query_name)
@@ -378,7 +382,7 @@ class Ingest:
         return out
 
     def _batch_files(self, batch_df: DataFrame, batch_id: int) -> list[dict]:
-        """The batch's files (bounded by the file cap), oldest first, ties by path.
+        """The trigger's files, oldest first, ties by path.
 
         Zero-length files reach the stream only through its progress log, so log
         entries without a row are added when the file still exists. Files present at
@@ -432,9 +436,9 @@ class Ingest:
         Used by the listing stream, the notification stream and the backfill; the tag
         keys the stored assignment and the commits, so a replay writes nothing twice.
         """
+        first_chunk, chunks = self._assignment(tag, batch_id, files)
         if not files:
             return
-        first_chunk, chunks = self._assignment(tag, batch_id, files)
         sid = self._stream_id()
         sv = self.schema_version()
         if self.cfg.file_format == "json":
@@ -628,7 +632,7 @@ class Ingest:
                 held.extend(part.drop("_file").limit(need).collect())
 
         q = (
-            manifest_stream(self.spark, cfg.source, cfg.glob, cfg.listing_batch_files, None)
+            manifest_stream(self.spark, cfg.source, cfg.glob, max_files=cfg.sample_files)
             .writeStream.foreachBatch(batch)
             .option("checkpointLocation", f"{cfg.checkpoint.rstrip('/')}-preview-{uuid.uuid4().hex[:8]}")
             .trigger(availableNow=True)
