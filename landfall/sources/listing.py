@@ -49,7 +49,8 @@ def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 paths.append(p)
                 sizes.append(size)
                 mtimes.append(pd.Timestamp(mt, unit="ns", tz="UTC"))
-        yield pd.DataFrame({"path": paths, "length": sizes, "modificationTime": mtimes})
+        if paths:
+            yield pd.DataFrame({"path": paths, "length": sizes, "modificationTime": mtimes})
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
