@@ -136,6 +136,12 @@ def refresh(spark: SparkSession, name: str, partitioned: bool = False) -> None:
     spark.catalog.refreshTable(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that a table's name points to."""
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return info[-1]["data_type"].rstrip("/")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """Rows of a table as one row ``n_rows``: a partial and a final aggregate, reading no columns."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"))
