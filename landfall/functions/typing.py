@@ -48,23 +48,6 @@ def merge_types(types) -> str:
     return "string"
 
 
-def merged_type_expr(types_col: Column) -> Column:
-    """Column form of :func:`merge_types` over an array of type names (NULLs ignored)."""
-    ts = F.array_compact(F.array_distinct(types_col))
-    numeric = F.forall(ts, lambda t: t.isin("int", "bigint", "double"))
-    widest = (
-        F.when(F.array_contains(ts, "double"), F.lit("double"))
-        .when(F.array_contains(ts, "bigint"), F.lit("bigint"))
-        .otherwise(F.lit("int"))
-    )
-    return (
-        F.when(F.size(ts) == 0, F.lit("string"))
-        .when(F.size(ts) == 1, ts[0])
-        .when(numeric, widest)
-        .otherwise(F.lit("string"))
-    )
-
-
 def parses_as(col: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """Return ``(typed value, failed)`` for a text column cast to ``data_type``.
 
