@@ -5,12 +5,14 @@ layout. In each round, either gives the other the unlabelled documents that it i
 about. Labels kept apart then calibrate the two and weigh them against each other.
 
 Training uses a bounded sample, which one task holds; only the weights it finds reach the
-driver, and every document is scored.
+driver, and every document is scored. Good and bad labels are drawn separately, so that rare
+ones are learned too; scores then allow for how common each kind is among all labels.
 """
 
 from __future__ import annotations
 
 import pickle
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -176,16 +178,24 @@ class Model:
         return sigmoid(self.views(text, page) @ self.combined[:-1] + self.combined[-1])
 
 
-def set_apart(good: np.ndarray) -> np.ndarray:
-    """A fifth of the labelled rows, drawn at random."""
-    labelled = np.random.default_rng(0).permutation(np.flatnonzero(good >= 0))
-    return np.sort(labelled[: len(labelled) // 5])
+def set_apart(good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A fifth of the bad and of the good rows, drawn at random, and the other labelled rows.
+
+    Of a kind with fewer than five rows, one is in both.
+    """
+    rng = np.random.default_rng(0)
+    kinds = [rng.permutation(np.flatnonzero(good == kind)) for kind in (0, 1)]
+    return np.sort(np.concatenate([k[: max(1, len(k) // 5)] for k in kinds])), np.sort(np.concatenate([k[len(k) // 5 :] for k in kinds]))
 
 
-def co_train(text: View, page: View, good: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """``good`` is 1 or 0, or negative for documents without a label. A fifth of the labels only calibrate."""
-    apart = set_apart(good)
-    known = np.setdiff1d(np.flatnonzero(good >= 0), apart)
+def co_train(text: View, page: View, good: np.ndarray, bad_labels: int, good_labels: int, rounds: int = ROUNDS) -> Model:
+    """``good`` is 1 or 0, or negative for documents without a label. A fifth of the labels only calibrate.
+
+    ``bad_labels`` and ``good_labels`` tell how common the kinds are where ``good`` was drawn from.
+    """
+    apart, known = set_apart(good)
+    # Log-odds by which good documents are more common among all labels than among those set apart.
+    prior = np.log(good_labels / bad_labels) - np.log(np.sum(good[apart] == 1) / np.sum(good[apart] == 0))
     open_rows = np.flatnonzero(good < 0)
     views, sizes = (text, page), (TEXT_FEATURES, PAGE_FEATURES)
     lent = [(np.zeros(0, np.int64), np.zeros(0)) for _ in views]
@@ -194,7 +204,7 @@ def co_train(text: View, page: View, good: np.ndarray, rounds: int = ROUNDS) ->
         for view, size, (rows, labels) in zip(views, sizes, lent):
             weights.append(fit(view.take(np.r_[known, rows]), np.r_[good[known], labels], size))
             line = fit_dense(view.take(apart).sums(weights[-1])[:, None] + weights[-1][-1], good[apart])
-            p = sigmoid(line[0] * (view.take(open_rows).sums(weights[-1]) + weights[-1][-1]) + line[1])
+            p = sigmoid(line[0] * (view.take(open_rows).sums(weights[-1]) + weights[-1][-1]) + line[1] + prior)
             sure = (p > SURE) | (p < 1 - SURE)
             offers.append((open_rows[sure], (p[sure] > 0.5).astype(float)))
         if step < rounds - 1:
@@ -203,6 +213,7 @@ def co_train(text: View, page: View, good: np.ndarray, rounds: int = ROUNDS) ->
     raw = model.views(text.take(apart), page.take(apart))
     model.calibration = [fit_dense(raw[:, i : i + 1], good[apart]) for i in range(2)]
     model.combined = fit_dense(model.views(text.take(apart), page.take(apart)), good[apart])
+    model.combined[-1] += prior
     return model
 
 
@@ -213,14 +224,17 @@ def _joined(batches: list[pa.RecordBatch], column: str, n_features: int) -> View
     return View(features, np.r_[0, np.cumsum(size)]).only(np.bincount(features, minlength=n_features) >= LEAST_DOCS)
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One model for all rows, or none if a random fifth of the labels doesn't hold both kinds."""
-    held = [b for b in batches if b.num_rows]
-    good = np.concatenate([np.zeros(0), *(b["_good"].to_numpy() for b in held)])
-    if len(set(good[set_apart(good)].tolist())) == 2:
+def _train(bad_labels: int, good_labels: int):
+    """One model for all rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        good = np.concatenate([b["_good"].to_numpy() for b in held])
         text, page = _joined(held, "_text_view", TEXT_FEATURES), _joined(held, "_page_view", PAGE_FEATURES)
         held.clear()
-        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(co_train(text, page, good))], pa.binary())})
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(co_train(text, page, good, bad_labels, good_labels))], pa.binary())})
+
+    return run
 
 
 def _views(batch: pa.RecordBatch, a: int, b: int, text_col: str, metadata: list[str], wanted: np.ndarray | None = None) -> tuple[View, View]:
@@ -233,17 +247,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` has ``id_col`` and ``good`` (1 or 0). Training takes at most ``most_labelled``
     labelled and ``most_unlabelled`` other documents, those with the lowest hashes of their
-    ids. Null labels are left out; repeated ones count once, the lower if they differ. If
-    a random fifth of the labels doesn't hold both kinds, too little can be learned and all
-    scores are 1. Null
-    texts are scored as empty. A column of ``docs`` named ``quality_score`` gives way.
+    ids. Half of the labelled ones are good and half bad, or more of one kind if there are too
+    few of the other. Null labels are left out; repeated ones count once, the lower if they
+    differ. If the labels of ``docs`` are all of one kind, nothing can be learned: all scores
+    are 1, and a warning says so. Null texts are scored as empty. A column of ``docs`` named
+    ``quality_score`` gives way.
     """
     hashed = [f"_m{i}" for i in range(len(metadata))]
     rows = docs.withColumns({h: F.xxhash64(m) for h, m in zip(hashed, metadata)})
     chance = F.xxhash64(F.lit(1), id_col)
     known = labels.where(f"good IS NOT NULL AND {id_col} IS NOT NULL").groupBy(id_col).agg(F.min("good").cast("double").alias("_good"))
     light = docs.select(id_col).where(f"{id_col} IS NOT NULL").distinct()
-    chosen = known.join(light, id_col).orderBy(chance).limit(most_labelled)
+    usable = known.join(light, id_col)
+    n = {r._good: r.n for r in usable.groupBy("_good").agg(F.count("*").alias("n")).collect()}
+    n_bad, n_good = n.get(0.0, 0), n.get(1.0, 0)
+    if not n_bad or not n_good:
+        warnings.warn(f"No classifier was trained, and all documents count as good: {n_good} of them are labelled good and {n_bad} bad, and it takes both.", stacklevel=2)
+        return docs.drop("quality_score").withColumn("quality_score", F.lit(1.0))
+    most_bad = min(n_bad, max(most_labelled // 2, most_labelled - n_good))
+    draw = lambda kind, most: usable.where(F.col("_good") == kind).orderBy(chance).limit(most)
+    chosen = draw(0, most_bad).unionByName(draw(1, most_labelled - most_bad))
     others = light.join(known, id_col, "left_anti").orderBy(chance).limit(most_unlabelled).withColumn("_good", F.lit(-1.0))
     sample = rows.select(id_col, text_col, *hashed).join(F.broadcast(chosen.unionByName(others)), id_col).dropDuplicates([id_col])
 
@@ -255,9 +278,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         return [pa.array(x, pa.list_(pa.int32())) for x in out]
 
     features = add_columns(sample, featurize, "_text_view array<int>, _page_view array<int>")
-    trained = features.repartition(1).sortWithinPartitions(id_col).select("_good", "_text_view", "_page_view").mapInArrow(_train, "model binary").first()
-    if trained is None:
-        return docs.drop("quality_score").withColumn("quality_score", F.lit(1.0))
+    trained = features.repartition(1).sortWithinPartitions(id_col).select("_good", "_text_view", "_page_view").mapInArrow(_train(n_bad, n_good), "model binary").first()
     model = docs.sparkSession.sparkContext.broadcast(pickle.loads(trained.model))
 
     def score(batch: pa.RecordBatch) -> list[pa.Array]:

@@ -1,6 +1,8 @@
 import random
 
-from landfall.llm.quality import score_quality
+import numpy as np
+
+from landfall.llm.quality import score_quality, set_apart
 
 
 def test_held_out_accuracy(spark):
@@ -27,3 +29,24 @@ def test_held_out_accuracy(spark):
     assert sum((scored[i] >= 0.5) == good[i] for i in held_out) >= 0.95 * len(held_out)
     assert {r.quality_score for r in score_quality(frame, labels.where("good = 1")).collect()} == {1.0}
     assert score_quality(frame.limit(0), labels).count() == 0
+
+
+def test_rare_bad_labels_are_learned(spark):
+    """Made-up texts, of which one in a hundred is full of insults; the sample is far smaller than the labels."""
+    rng = random.Random(5)
+    words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("ar", "el", "in", "os", "un")]
+    insults = ["fool", "rotten", "dunce", "lout"]
+    bad = {i for i in range(3000) if i % 100 == 17}
+    docs = [(i, " ".join(rng.choice(insults if i in bad else words) for _ in range(40)), f"s{i % 4}", "en") for i in range(3000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in range(3000) if i % 1000 != 17], "doc_id long, good int")
+    scored = {r.doc_id: r.quality_score for r in score_quality(frame, labels, most_labelled=200, most_unlabelled=100).collect()}
+    assert {i for i, s in scored.items() if s < 0.5} == bad
+
+
+def test_each_kind_is_set_apart():
+    for n_bad in (1, 3, 40):
+        good = np.r_[np.full(50, -1.0), np.zeros(n_bad), np.ones(4000)]
+        apart, known = set_apart(good)
+        assert set(good[apart]) == set(good[known]) == {0.0, 1.0}
+        assert len(np.union1d(apart, known)) == n_bad + 4000
