@@ -1,3 +1,4 @@
+import inspect
 import random
 
 import numpy as np
@@ -50,3 +51,8 @@ def test_each_kind_is_set_apart():
         apart, known = set_apart(good)
         assert set(good[apart]) == set(good[known]) == {0.0, 1.0}
         assert len(np.union1d(apart, known)) == n_bad + 4000
+
+
+def test_sample_holds_as_many_documents_as_one_task_can_take():
+    most = inspect.signature(score_quality).parameters
+    assert (most["most_labelled"].default, most["most_unlabelled"].default) == (12000, 6000)
