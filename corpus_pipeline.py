@@ -34,8 +34,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark passage. Text around a passage often gives it away, so the rest goes too."""
-    found = find_benchmark(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Documents that hold no benchmark passage. Text around a passage often gives it away, so the rest goes too.
+
+    A passage has ten words or more: shorter items, such as a mere "yes", also stand in texts that never saw the benchmark.
+    """
+    found = find_benchmark(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), short_items=False)
     return found.where(F.size("spans") == 0).select(*docs.columns)
 
 

@@ -33,13 +33,13 @@ class Phrases:
     items: np.ndarray
 
 
-def phrases_of(ids: list[int], texts: list[str | None], size: int) -> Phrases:
-    """All runs of ``size`` words of each item; an item with fewer words is one phrase."""
+def phrases_of(ids: list[int], texts: list[str | None], size: int, short_items: bool = True) -> Phrases:
+    """All runs of ``size`` words of each item; an item with fewer words is one phrase, or none without ``short_items``."""
     words = split(pa.array(texts, pa.string()), ALNUM)
     items: dict[tuple, set[int]] = {}
     for i, item in enumerate(ids):
         own = words.hashes[words.first[i] : words.first[i + 1]].tolist()
-        for a in range(max(1, len(own) - size + 1) if own else 0):
+        for a in range(max(int(short_items), len(own) - size + 1) if own else 0):
             items.setdefault(tuple(own[a : a + size]), set()).add(item)
     hashes = np.zeros((len(items), size), dtype=np.uint64)
     for row, phrase in zip(hashes, items):
@@ -110,14 +110,15 @@ def _search(text_col: str, phrases) -> object:
     return compute
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", size: int = 10) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", size: int = 10, short_items: bool = True) -> DataFrame:
     """``docs`` with the places where they repeat ``size`` consecutive words of a benchmark item.
 
     Words are runs of ASCII letters and digits and of any non-ASCII characters, A-Z in lower
     case. Adds ``n_words``, ``spans`` (word ranges to remove, merged, end exclusive) and
-    ``item_ids`` (ascending). An item with fewer than ``size`` words must stand whole. Null
-    and wordless texts match nothing; items without an id are left out. Repeated rows are
-    searched one by one. Columns of ``docs`` with the names of the added ones give way.
+    ``item_ids`` (ascending). An item with fewer than ``size`` words must stand whole, and
+    is not searched without ``short_items``. Null and wordless texts match nothing; items
+    without an id are left out. Repeated rows are searched one by one. Columns of ``docs``
+    with the names of the added ones give way.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).cast("string").alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -125,7 +126,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text"
     out = docs
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
-        phrases = docs.sparkSession.sparkContext.broadcast(phrases_of([r.id for r in part], [r.text for r in part], size))
+        phrases = docs.sparkSession.sparkContext.broadcast(phrases_of([r.id for r in part], [r.text for r in part], size, short_items))
         if block:
             out = out.withColumnsRenamed({"spans": "_spans", "item_ids": "_item_ids"})
         out = add_columns(out, _search(text_col, phrases), _FOUND)

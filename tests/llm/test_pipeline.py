@@ -2,6 +2,14 @@ import corpus_pipeline
 from landfall.llm.decontaminate import find_benchmark
 
 
+def test_short_benchmark_items_drop_no_document(spark, tmp_path):
+    """Made-up items and texts."""
+    long = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([(1, "yes"), (2, long)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "Oh yes, it rains"), (2, f"yes {long} twelve"), (3, "no")], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
 def test_stages_take_effect(spark, data_dir):
     tables = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
