@@ -27,10 +27,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of near duplicates, the document with the smallest id; documents without an id all stay."""
-    first = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").withColumn("_text", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text"]).select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    """Of near duplicates, the document with the smallest id, or any one if none has an id.
+
+    Rows are told apart by id and text together, as ids may be missing or shared.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = link_documents(keyed, id_col="_row").groupBy("_row").agg(F.min("component_id").alias("group"))
+    ids = keyed.groupBy("_row").agg(F.min("doc_id").alias("id"))
+    first = groups.join(ids, "_row").groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("first")).select("first._row")
+    return keyed.join(first.hint("shuffle_hash"), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -2,6 +2,15 @@ import corpus_pipeline
 from landfall.llm.decontaminate import find_benchmark
 
 
+def test_near_duplicates_go_whatever_their_ids(spark):
+    """Made-up texts: two groups of near duplicates and a text of its own."""
+    a, b = (" ".join(f"{x}{i}" for i in range(100)) for x in "ab")
+    rows = [(None, a), (None, f"{a} more"), (7, b), (7, f"{b} more"), (7, "quite another text that stands alone"), (5, f"{b} again"), (5, f"{b} again")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text[:2]) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(5, "b0"), (7, "qu"), (None, "a0")]
+
+
 def test_short_benchmark_items_drop_no_document(spark, tmp_path):
     """Made-up items and texts."""
     long = "one two three four five six seven eight nine ten eleven"
