@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.session import ensure_checkpoint_dir
+from landfall.session import ensure_checkpoint_dir, new_scratch_dir
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,6 +19,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the shared checkpoint folder: for tables that are read more than once, by column."""
+    shared_folder(df.sparkSession)
+    folder = new_scratch_dir(df.sparkSession, "table") + "/rows"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The connected component of each node in ``edges (a long, b long)``, as ``node, root``.
 
