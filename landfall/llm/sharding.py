@@ -37,10 +37,10 @@ def shard_documents(docs: DataFrame, max_bytes: int, id_col: str = "doc_id", tex
         left = rows.where("shard IS NULL")
         largest = left.groupBy("_space").agg(F.sum("n_bytes").alias("bytes")).agg(F.max("bytes")).first()[0] or 0
         even = max(0, math.ceil(math.log2(max(1, largest / max_bytes))))
-        bits, least = min(62, even + SPARE_BITS), max(0, even - 2)
+        bits = min(62, even + SPARE_BITS)
         slot = F.shiftrightunsigned("_key", 64 - bits)
         slots = saved(left.groupBy("_space", slot.alias("_slot")).agg(F.sum("n_bytes").alias("bytes"), F.count("*").alias("docs")))
-        at_depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(least), F.lit(bits))))
+        at_depths = slots.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(bits))))
         at_depths = at_depths.withColumn("prefix", F.expr(f"_slot div cast(pow(2, {bits} - depth) as bigint)"))
         buckets = at_depths.groupBy("_space", "depth", "prefix").agg(F.sum("bytes").alias("all_bytes"), F.sum("docs").alias("all_docs"))
         fitting = at_depths.join(buckets.where((F.col("all_bytes") <= max_bytes) | (F.col("all_docs") == 1) | (F.col("depth") == bits)), ["_space", "depth", "prefix"])
