@@ -181,8 +181,9 @@ def near_words(words: DataFrame) -> DataFrame:
     every = lambda shares: F.sequence(F.lit(0), F.col(shares) - 1)
     split = dealt.join(sizes, "branch").withColumns({"home": F.when(home, F.array(own(F.col("homes")))).otherwise(every("homes")), "visit": F.when(home, every("visits")).otherwise(F.array(own(F.col("visits"))))})
     split = split.withColumn("home", F.explode("home")).withColumn("visit", F.explode("visit"))
-    pairs = split.select("branch", "home", "visit", "state", "word", "n").groupBy("branch", "home", "visit").applyInArrow(_near, "word string, near string, near_n long")
-    return pairs
+    # One key instead of three, as Spark would otherwise leave all parts of a branch in one task.
+    split = split.select(F.concat_ws("/", "branch", "home", "visit").alias("part"), "state", "word", "n")
+    return split.groupBy("part").applyInArrow(_near, "word string, near string, near_n long")
 
 
 def count_words(docs: DataFrame, id_col: str, text_col: str, slip_every: int | None = None, min_chars: int = 1) -> DataFrame:
