@@ -27,6 +27,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+#: A key that holds more than this share of all rows counts as frequent, so there are at most 1000.
+FREQUENT = 0.001
+
+
+def join_uneven(rows: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``facts``, which has one row for each key and the number of its rows in ``n``.
+
+    Frequent keys, which would fill one task of a shuffled join, are broadcast. Save both tables before: they are read three times.
+    """
+    total = facts.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(facts.where(F.col("n") > FREQUENT * total))
+    rest = rows.join(frequent, keys, "left_anti").join(facts, keys)
+    return rows.join(frequent, keys).unionByName(rest)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The connected component of each node in ``edges (a long, b long)``, as ``node, root``.
 

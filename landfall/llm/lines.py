@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import add_columns
-from landfall.llm.graph import stored
+from landfall.llm.graph import join_uneven, stored
 
 BLANK = " \t\n\v\f\r"
-#: A line that makes up more than this share of all shared lines counts as frequent, so there are at most 1000.
-FREQUENT = 0.001
 
 
 def line_key(line: Column) -> Column:
@@ -55,11 +53,7 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     held = lines.groupBy("key", "key2").agg(F.count_distinct("id").alias("n_docs"), F.count("*").alias("n"), F.max("id").alias("keeper"))
     shared = stored(held.where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    total = shared.agg(F.sum("n")).first()[0] or 0
-    # A frequent line would fill one task of a shuffled join.
-    frequent = F.broadcast(shared.where(F.col("n") > FREQUENT * total))
-    rest = lines.join(frequent, ["key", "key2"], "left_anti").join(shared, ["key", "key2"])
-    lost = lines.join(frequent, ["key", "key2"]).unionByName(rest).where("id < keeper").groupBy("id", "text_key").agg(F.collect_set("at").alias("lost"))
+    lost = join_uneven(lines, shared, ["key", "key2"]).where("id < keeper").groupBy("id", "text_key").agg(F.collect_set("at").alias("lost"))
 
     marked = texts.join(lost.hint("shuffle_hash"), ["id", "text_key"], "left")
     cut = add_columns(marked, _without, "n_lines long, n_dropped long, kept_text string")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.batches import add_columns
-from landfall.llm.graph import saved
+from landfall.llm.graph import join_uneven, saved
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -32,11 +32,15 @@ def find_candidates(text: str) -> list[tuple[int, int, int, str]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
-    taken = [(a, b) for a, _, b, _ in found]
+    found.sort()
+    mixed, passed, covered = [], 0, 0
     for m in MIXED.finditer(text):
-        if re.search("[A-Za-z]", m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
-            found.append((m.start(), 3, m.end(), m[0]))
-    return sorted(found)
+        while passed < len(found) and found[passed][0] < m.end():
+            covered = max(covered, found[passed][2])
+            passed += 1
+        if covered <= m.start() and re.search("[A-Za-z]", m[0]):
+            mixed.append((m.start(), 3, m.end(), m[0]))
+    return sorted(found + mixed)
 
 
 def scan_secrets(docs: DataFrame, repository: Column, owner: Column, text_col: str = "text") -> DataFrame:
@@ -59,9 +63,9 @@ def scan_secrets(docs: DataFrame, repository: Column, owner: Column, text_col: s
     found = add_columns(holders, compute, "secrets array<struct<begin:long,kind:int,end:long,value:long>>").drop(text_col)
     found = saved(found.withColumn("_row", F.monotonically_increasing_id()))
     each = found.select("_row", "_repository", "_owner", F.explode("secrets").alias("s")).select("_row", "_repository", "_owner", "s.*")
-    held = each.select("value", "_repository", "_owner").distinct().groupBy("value")
-    held = held.agg(F.count_distinct("_owner").alias("owners"), F.count_distinct("_repository").alias("repositories"))
-    judged = each.join(held, "value").where(f"kind < {KINDS.index('owned')} OR owners = 1")
+    held = each.groupBy("value", "_repository", "_owner").agg(F.count("*").alias("n")).groupBy("value")
+    held = saved(held.agg(F.count_distinct("_owner").alias("owners"), F.count_distinct("_repository").alias("repositories"), F.sum("n").alias("n")))
+    judged = join_uneven(each, held, ["value"]).where(f"kind < {KINDS.index('owned')} OR owners = 1")
     spans = judged.groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("begin", "kind", "end", "owners", "repositories"))).alias("secrets"))
     none = F.array().cast(spans.schema["secrets"].dataType)
     return found.drop("secrets").join(spans, "_row", "left").withColumn("secrets", F.coalesce("secrets", none)).drop("_row", "_repository", "_owner")
@@ -77,10 +81,11 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.begin, s.end)), ",")
     count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+    of_kind = lambda kind: count(lambda s: s.kind == kind)
     base = F.filter("secrets", lambda s: s.kind < KINDS.index("owned"))
     return found.select(
         "doc_id",
-        *(count(lambda s, k=k: s.kind == k).alias(f"n_{name}") for k, name in enumerate(KINDS[:3])),
+        *(of_kind(kind).alias(f"n_{name}") for kind, name in enumerate(KINDS[:3])),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
         count(lambda s: s.owners == 1).alias("n_one_owner"),

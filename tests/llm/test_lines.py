@@ -2,7 +2,7 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
-from landfall.llm import lines
+from landfall.llm import graph
 from landfall.llm.lines import drop_shared_lines, shared_lines
 
 
@@ -30,8 +30,8 @@ def test_matches_brute_force(spark, monkeypatch):
     rows = [(0, None), (1, ""), (2, "\n"), (3, "\n\n a \n"), (4, "x" * 20 + "\n" + "X" * 20)]
     rows += [(i, "\n".join(rng.choice(pool) for _ in range(rng.randrange(9)))) for i in range(5, 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    for share in (lines.FREQUENT, 1.0):
-        monkeypatch.setattr(lines, "FREQUENT", share)
+    for share in (graph.FREQUENT, 1.0):
+        monkeypatch.setattr(graph, "FREQUENT", share)
         got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in drop_shared_lines(docs).collect()}
         assert got == by_brute_force(rows)
 
