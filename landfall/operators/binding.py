@@ -9,6 +9,8 @@ variants the same way.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,21 +23,25 @@ from landfall.operators.schema_store import SchemaVersion
 
 
 def csv_group(spark: SparkSession, paths: list[str], n_fields: int) -> DataFrame:
+    """Records of files with one layout, as strings by position, with ``_file`` and ``_row``.
+
+    One task reads a file from its beginning to its end, so ``_row`` grows within a file.
+    """
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n_fields)])
     return (
         spark.read.schema(schema)
         .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE", encoding="UTF-8")
         .csv([escape_glob(p) for p in paths])
-        .select("*", F.col("_metadata.file_path").alias("_file"))
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
     )
 
 
-
 class Binder:
     """Reads files and binds them to a stored schema version."""
 
-    def __init__(self, spark: SparkSession, partition_columns=(), rescue_extras: bool = False):
+    def __init__(self, spark: SparkSession, partition_columns=(), rescue_extras: bool = False, positions: bool = False):
         self.spark = spark
+        self.positions = positions
         self.partition_columns = tuple(partition_columns)
         self.rescue_extras = rescue_extras
 
@@ -85,6 +91,21 @@ class Binder:
         )
         return {r["path"]: list(r["keys"]) for r in keys}
 
+    def bind_csv_files(self, layouts: dict[str, list[str] | None], sv: SchemaVersion) -> DataFrame:
+        """The records of all files in ``layouts``, which gives each file's header; files without one have none."""
+        groups: dict[tuple, list[str]] = {}
+        for path, header in layouts.items():
+            if header:
+                groups.setdefault(tuple(header), []).append(path)
+        parts = [self.bind_csv(paths, list(header), sv) for header, paths in groups.items()]
+        if not parts:
+            return self.spark.createDataFrame([], self.bound_schema(sv))
+        return functools.reduce(DataFrame.unionByName, parts)
+
+    def bound_schema(self, sv: SchemaVersion) -> T.StructType:
+        places = [T.StructField("_file", T.StringType())] + [T.StructField("_row", T.LongType())] * self.positions
+        return T.StructType([*sv.schema.fields, *places])
+
     def bind_csv(self, paths: list[str], header: list[str], sv: SchemaVersion) -> DataFrame:
         df = csv_group(self.spark, paths, len(header))
         index = {h.strip().lower(): i for i, h in enumerate(header)}
@@ -147,5 +168,7 @@ class Binder:
                 )
             cols.append(rescued.alias(sv.rescued_column))
         cols.append(file_col.alias("_file"))
+        if self.positions and "_row" in df.columns:
+            cols.append(F.col("_row"))
         return df.select(*cols)
 

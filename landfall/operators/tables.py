@@ -73,6 +73,14 @@ class BatchCommitter:
                 self.fault("mid_rename")
         self.fs.write_text_atomic(f"{self.commit_dir}/{key}.done", "{}")
 
+    def finish_pending(self) -> None:
+        """Complete every batch whose manifest is stored, as a replay would."""
+        names = set(self.fs.list_names(self.commit_dir))
+        for name in sorted(names):
+            key = name.removesuffix(".json")
+            if name.endswith(".json") and f"{key}.done" not in names:
+                self._finish(key, [tuple(m) for m in json.loads(self.fs.read_text(f"{self.commit_dir}/{name}"))["moves"]])
+
     def commit(self, key: str, outputs: list[Output]) -> bool:
         """Commit ``outputs`` under ``key``; returns False when the batch was already committed."""
         if self.is_done(key):
@@ -142,6 +150,12 @@ def table_location(spark: SparkSession, name: str) -> str:
     return info[-1]["data_type"].rstrip("/")
 
 
+def point_table(spark: SparkSession, name: str, location: str) -> None:
+    """Let a table's name stand for the files in another folder, in one step."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """Rows of a table as one row ``n_rows``: a partial and a final aggregate, reading no columns."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"))

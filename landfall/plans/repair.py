@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landfall.operators.tables import table_location
+from landfall.operators.tables import point_table, table_location
 from landfall.plans.workflow import with_price_increase
 from landfall.session import HadoopFS
 
@@ -65,14 +65,9 @@ def repair_reruns(spark: SparkSession, silver_table: str, gold_table: str) -> No
         raise OSError(f"{new_silver}/{MARKER} could not be written")
     gold = with_price_increase(spark.read.schema(silver.schema).parquet(new_silver))
     gold.select(*spark.table(gold_table).columns).write.parquet(new_gold)
-    _point(spark, silver_table, new_silver)
+    point_table(spark, silver_table, new_silver)
     try:
-        _point(spark, gold_table, new_gold)
+        point_table(spark, gold_table, new_gold)
     except Exception:
-        _point(spark, silver_table, old_silver)
+        point_table(spark, silver_table, old_silver)
         raise
-
-
-def _point(spark: SparkSession, table: str, location: str) -> None:
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(table)

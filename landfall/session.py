@@ -67,6 +67,10 @@ class HadoopFS:
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 
+    def size(self, p: str) -> int:
+        """Bytes of all files under ``p``, 0 if it is not there."""
+        return int(self._fs(p).getContentSummary(self._path(p)).getLength()) if self.exists(p) else 0
+
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 

@@ -29,6 +29,8 @@ write nothing twice.
 from __future__ import annotations
 
 import json
+import threading
+import uuid
 from dataclasses import dataclass, field, replace
 from typing import Callable
 
@@ -37,6 +39,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import jsonbind
 from landfall.functions.csvtext import HEADER_SCHEMA, normalise_names, read_headers
@@ -46,7 +49,7 @@ from landfall.functions.typing import merge_types, parses_as, rescue_json, spark
 from landfall.operators.admission import parse_bytes, plan_chunks
 from landfall.operators.binding import Binder, csv_group
 from landfall.operators.schema_store import SchemaStore, SchemaVersion
-from landfall.operators.tables import BatchCommitter, Output, add_missing_columns, refresh, register_table
+from landfall.operators.tables import BatchCommitter, Output, add_missing_columns, point_table, refresh, register_table
 from landfall.session import HadoopFS
 from landfall.sources.listing import inventory
 
@@ -98,7 +101,14 @@ class IngestConfig:
     ``schema_location``. ``evolution`` defaults to ``addNewColumns`` when the schema is
     inferred and ``none`` when it is given. ``rescued_column`` defaults to
     ``_rescued_data`` for inferred schemas and to no column for given ones; naming it
-    explicitly also rescues values of unknown columns.
+    explicitly also rescues values of unknown columns. Columns that join the schema later have
+    the type of their hint, else ``new_column_type``, else what their first file's values show.
+
+    With a ``sink``, loaded rows go there instead of into a table: it is called once for
+    each load batch with the rows and the batch's name. The rows also have ``_file`` (the
+    path below ``path_root``) and, for CSV, ``_row``, which grows within a file. After a crash
+    the same rows may come again under the same name. The ledger is written after the sink
+    returns.
     """
 
     source: str
@@ -111,6 +121,7 @@ class IngestConfig:
     schema: T.StructType | None = None
     infer_types: bool = False
     schema_hints: str | None = None
+    new_column_type: str | None = None
     evolution: str | None = None
     rescued_column: object = _UNSET
     partition_columns: tuple[str, ...] = ()
@@ -118,6 +129,7 @@ class IngestConfig:
     max_bytes_per_trigger: str | int | None = None
     include_existing_files: bool = True
     transform: Callable[[DataFrame], DataFrame] | None = None
+    sink: Callable[[DataFrame, str], object] | None = None
     path_root: str | None = None
     sample_files: int = 1000
     sample_bytes: int = 50 * (1 << 30)
@@ -197,7 +209,9 @@ class Ingest:
         self.committer = BatchCommitter(spark, cfg.location.rstrip("/") + "/_commits", fault=self._fault)
         self.max_bytes = parse_bytes(cfg.max_bytes_per_trigger)
         self.query = None
-        self.binder = Binder(spark, cfg.partition_columns, cfg.rescue_extras)
+        self.binder = Binder(spark, cfg.partition_columns, cfg.rescue_extras, positions=cfg.sink is not None)
+        #: Held while files are loaded or the table's data are rewritten, as a table has one writer at a time.
+        self.lock = threading.RLock()
 
     # ----------------------------------------------------------------- helpers
     def _fault(self, point: str) -> None:
@@ -300,8 +314,7 @@ class Ingest:
         cfg = self.cfg
         self.schema_version()
         self.fs.mkdirs(self.state_dir)
-        self.fs.mkdirs(cfg.location.rstrip("/") + "/_commits")
-        self.fs.write_text_atomic(cfg.location.rstrip("/") + "/_commits/.stream", "{}")
+        self._mark_sink(cfg.location)
         if not cfg.include_existing_files:
             self._record_existing()
         manifest = manifest_stream(self.spark, cfg.source, cfg.glob)
@@ -315,31 +328,54 @@ class Ingest:
         self.query = writer.start()
         return self.query
 
-    def run_available_now(self, max_restarts: int = 50, on_failure: Callable[[Exception], bool] | None = None) -> int:
-        """Drain the backlog, restarting after each stored schema change.
+    def restarting(self, run: Callable[[], object], max_restarts: int = 50, on_failure: Callable[[Exception], bool] | None = None) -> int:
+        """Call ``run``, and again each time it stops because new columns were stored.
 
         ``on_failure`` may handle other failures (for example remove a file that
         ``failOnNewColumns`` named) and return True to restart. Returns the number of
-        restarts.
+        restarts. ``max_restarts`` counts those in a row that made no progress in the schema.
         """
-        restarts = 0
+        restarts = stuck = 0
         self.schema_version()
         while True:
             before = self.store.versions()
-            q = self.start("availableNow")
             try:
-                q.awaitTermination()
+                run()
                 return restarts
-            except StreamingQueryException as exc:
+            except (StreamingQueryException, SchemaEvolved) as exc:
                 restarts += 1
-                if restarts > max_restarts:
-                    raise
                 if self.store.versions() != before:
+                    stuck = 0
                     continue
-                if on_failure is not None and on_failure(exc):
+                stuck += 1
+                if stuck <= max_restarts and on_failure is not None and on_failure(exc):
                     continue
                 raise
 
+    def run_available_now(self, max_restarts: int = 50, on_failure: Callable[[Exception], bool] | None = None) -> int:
+        """Drain the backlog; restarts are those of :meth:`restarting`."""
+        return self.restarting(lambda: self.start("availableNow").awaitTermination(), max_restarts, on_failure)
+
+    def keep_running(
+        self,
+        done: Callable[[StreamingQuery], bool],
+        trigger: str = "continuous",
+        interval: str | None = None,
+        on_failure: Callable[[Exception], bool] | None = None,
+    ) -> int:
+        """Run the stream until ``done``, which is asked about the running query every second.
+
+        New columns stop a stream; here it starts again by itself, as :meth:`restarting` says.
+        """
+
+        def run() -> None:
+            query = self.start(trigger, interval)
+            while not query.awaitTermination(1):
+                if done(query):
+                    self.stop()
+
+        return self.restarting(run, on_failure=on_failure)
+
     def stop(self) -> None:
         if self.query is not None and self.query.isActive:
             self.query.stop()
@@ -355,8 +391,6 @@ class Ingest:
         done = self._existing_path() + "/_SUCCESS"
         if self.fs.exists(done) or self.fs.exists(self.cfg.checkpoint.rstrip("/") + "/offsets"):
             return
-        import uuid
-
         files = list_files(self.spark, self.cfg.source, self.cfg.glob)
         attempt = f"{self.state_dir}/_existing-{uuid.uuid4().hex[:8]}"
         files.select(path_key(F.col("path")).alias("path")).write.parquet(attempt)
@@ -436,6 +470,10 @@ class Ingest:
         Used by the listing stream, the notification stream and the backfill; the tag
         keys the stored assignment and the commits, so a replay writes nothing twice.
         """
+        with self.lock:
+            self._load_files(files, tag, batch_id, detail)
+
+    def _load_files(self, files: list[dict], tag: str, batch_id: int, detail: str | None) -> None:
         first_chunk, chunks = self._assignment(tag, batch_id, files)
         if not files:
             return
@@ -460,11 +498,55 @@ class Ingest:
                 continue
             self._load_chunk(key, batch_id, chunk_id, chunk, layouts, status, sv, detail)
             loaded_any = True
-        if loaded_any and self.cfg.table:
-            register_table(self.spark, self.cfg.table, self.cfg.location, self._table_schema(sv), tuple(self.cfg.partition_columns))
-            refresh(self.spark, self.cfg.table, partitioned=bool(self.cfg.partition_columns))
+        if loaded_any and self.cfg.table and self.cfg.sink is None:
+            self._register(sv)
         self._fault("after_commit")
 
+    # ------------------------------------------------------------- data folder
+    def data_location(self) -> str:
+        """The folder that holds the table's data: ``location``, or where :meth:`replace_data` last put them."""
+        moves = self.fs.list_names(f"{self.state_dir}/data")
+        return json.loads(self.fs.read_text(f"{self.state_dir}/data/{moves[-1]}"))["location"] if moves else self.cfg.location.rstrip("/")
+
+    def _mark_sink(self, location: str) -> None:
+        self.fs.mkdirs(f"{location.rstrip('/')}/_commits")
+        self.fs.write_text_atomic(f"{location.rstrip('/')}/_commits/.stream", "{}")
+
+    def _register(self, sv: SchemaVersion) -> None:
+        table, parts, location = self.cfg.table, tuple(self.cfg.partition_columns), self.data_location()
+        register_table(self.spark, table, location, self._table_schema(sv), parts)
+        if location != self.cfg.location.rstrip("/"):
+            point_table(self.spark, table, location)
+        refresh(self.spark, table, partitioned=bool(parts))
+
+    def replace_data(self, change: Callable[[DataFrame], DataFrame], sv: SchemaVersion | None = None) -> str:
+        """Write what ``change`` makes of the table's rows to a new folder, which then is the table.
+
+        Readers by name see all old files or all new ones. The stream goes on from its
+        checkpoint and appends to the new folder; old files stay where they are. ``sv`` is the
+        schema of the new rows if it differs; it is stored first, so that after a crash in
+        between the change can be made again. Returns the new folder.
+        """
+        with self.lock:
+            self.committer.finish_pending()
+            rows = change(self.read_location())
+            if sv is not None:
+                self.store.put(sv)
+            self._fault("before_replace")
+            target = f"{self.cfg.location.rstrip('/')}_{uuid.uuid4().hex[:12]}"
+            writer = rows.write
+            if self.cfg.partition_columns:
+                writer = writer.partitionBy(*self.cfg.partition_columns)
+            writer.parquet(target)
+            self._mark_sink(target)
+            self.fs.mkdirs(f"{self.state_dir}/data")
+            number = len(self.fs.list_names(f"{self.state_dir}/data"))
+            if not self.fs.write_text_atomic(f"{self.state_dir}/data/{number:08d}.json", json.dumps({"location": target})):
+                raise OSError(f"the move of {self.cfg.location} to {target} could not be recorded")
+            if self.cfg.table:
+                self._register(self.store.latest())
+            return target
+
     # ------------------------------------------------------------------ drift
     def _apply_drift(self, files: list[dict], layouts: dict, sv: SchemaVersion) -> dict[str, str]:
         """Status per file (``loaded`` or ``rejected``); raises on drift the mode does not absorb."""
@@ -496,8 +578,6 @@ class Ingest:
         d = f"{self.state_dir}/failures"
         self.fs.mkdirs(d)
         import time
-        import uuid
-
         name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}.json"
         self.fs.write_text_atomic(f"{d}/{name}", json.dumps({"path": path, "columns": new}))
 
@@ -524,7 +604,7 @@ class Ingest:
             types = self.binder.value_types([path], headers, new)
         added = []
         for n in sorted(new, key=str.lower):
-            t = hints.get(n.lower()) or spark_type(types.get(n.lower(), "string"))
+            t = hints.get(n.lower()) or spark_type(self.cfg.new_column_type or types.get(n.lower(), "string"))
             added.append(T.StructField(n.lower() if self.cfg.file_format == "json" else n, t))
         data = [f for f in sv.schema.fields if f.name != sv.rescued_column and f.name not in self.cfg.partition_columns]
         parts = [f for f in sv.schema.fields if f.name in self.cfg.partition_columns]
@@ -537,36 +617,21 @@ class Ingest:
     def _load_chunk(self, key, batch_id, chunk_id, chunk, layouts, status, sv, detail=None) -> None:
         cfg = self.cfg
         loaded = [f for f in chunk if status.get(f["path"]) == "loaded" and f["length"] > 0]
-        parts: list[DataFrame] = []
-        bad_parts: list[DataFrame] = []
-        if cfg.file_format == "json":
-            if loaded:
-                good, bad = self.binder.bind_json([f["path"] for f in loaded], sv)
-                parts.append(good)
-                bad_parts.append(bad)
+        bad = None
+        if cfg.file_format == "csv":
+            data = self.binder.bind_csv_files({f["path"]: layouts.get(f["path"]) for f in loaded}, sv)
+        elif loaded:
+            data, bad = self.binder.bind_json([f["path"] for f in loaded], sv)
         else:
-            groups: dict[tuple, list[str]] = {}
-            for f in loaded:
-                h = layouts.get(f["path"])
-                if h:
-                    groups.setdefault(tuple(h), []).append(f["path"])
-            for header, paths in groups.items():
-                parts.append(self.binder.bind_csv(paths, list(header), sv))
-        out_schema = T.StructType(
-            [f for f in sv.schema.fields] + [T.StructField("_file", T.StringType())]
-        )
-        if parts:
-            data = parts[0]
-            for p in parts[1:]:
-                data = data.unionByName(p)
-        else:
-            data = self.spark.createDataFrame([], out_schema)
+            data = self.spark.createDataFrame([], self.binder.bound_schema(sv))
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             counts = {r["_file"]: int(r["n"]) for r in data.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-            rows = data.drop("_file")
+            rows = data if cfg.sink is not None else data.drop("_file")
             if cfg.transform is not None:
                 rows = cfg.transform(rows)
+            if cfg.sink is not None:
+                cfg.sink(rows.withColumn("_file", self._rel(F.col("_file"))), key)
             ledger_rows = []
             for f in chunk:
                 st = status.get(f["path"], "loaded")
@@ -577,12 +642,10 @@ class Ingest:
             ledger = self.spark.createDataFrame(ledger_rows, LEDGER_SCHEMA).withColumn(
                 "path", relative_to(F.col("path"), cfg.path_root)
             )
-            outputs = [
-                Output(rows, cfg.location, tuple(cfg.partition_columns)),
-                Output(ledger.coalesce(1), self.ledger_location),
-            ]
-            if bad_parts:
-                outputs.append(Output(bad_parts[0].withColumn("path", relative_to(F.col("path"), cfg.path_root)), self.quarantine_location))
+            outputs = [] if cfg.sink is not None else [Output(rows, self.data_location(), tuple(cfg.partition_columns))]
+            outputs.append(Output(ledger.coalesce(1), self.ledger_location))
+            if bad is not None:
+                outputs.append(Output(bad.withColumn("path", relative_to(F.col("path"), cfg.path_root)), self.quarantine_location))
             self.committer.commit(key, outputs)
         finally:
             data.unpersist()
@@ -601,8 +664,6 @@ class Ingest:
         checkpoint, stops as soon as ``n`` rows are held, and leaves no stream running.
         At most ``n`` rows reach the driver.
         """
-        import uuid
-
         cfg = self.cfg
         sv = self.schema_version()
         held: list = []
@@ -650,8 +711,6 @@ class Ingest:
         """
         if not self.fs.exists(self.ledger_location):
             return 0
-        import uuid
-
         listed = list_files(self.spark, self.cfg.source, self.cfg.glob).select(
             relative_to(path_key(F.col("path")), self.cfg.path_root).alias("path"),
             "length",
@@ -706,7 +765,7 @@ class Ingest:
         """The table read by location, with the current stored schema."""
         sv = self.store.latest()
         schema = self._table_schema(sv)
-        return self.spark.read.schema(schema).parquet(self.cfg.location)
+        return self.spark.read.schema(schema).parquet(self.data_location())
 
     def table_df(self) -> DataFrame:
         if self.cfg.table:
