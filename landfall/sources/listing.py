@@ -1,66 +1,52 @@
 """File inventory: every file under a folder, hidden names and empty files included.
 
 Spark's own listing (and so ``binaryFile``) skips names starting with ``_`` or ``.``
-and yields no row for empty files. The inventory lists the first level of folders on
-the driver and hands each subtree to an executor, so a large landing zone is listed in
-parallel and no task walks more than its share.
+and yields no row for empty files. The inventory replaces folders by what they hold, level
+by level, and deals them out anew each time, so a few large folders at the top do not
+leave the work to a few tasks. It works alike for local and remote roots.
 """
 
 from __future__ import annotations
 
-import os
-from typing import Iterator
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.paths import arrow_filesystem, local_path, relative_to
 
-INVENTORY_SCHEMA = "path string, length bigint, modificationTime timestamp"
+#: Levels that are dealt out one by one; below them, one task lists all that a folder holds.
+LEVELS = 3
 
 
-def _walk(root: str):
-    if "://" in root:
-        from pyarrow import fs as pafs
+def _open_folders(whole: bool):
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batches:
+            yield entries.filter(entries["length"].is_valid())
+            for folder in entries.filter(entries["length"].is_null())["path"].to_pylist():
+                filesystem, inner = arrow_filesystem(folder)
+                root = folder.removesuffix(inner)
+                found = filesystem.get_file_info(FileSelector(inner, allow_not_found=True, recursive=whole))
+                found = [i for i in found if i.type == FileType.File or i.type == FileType.Directory and not whole]
+                # Spark's timestamps have microseconds, file systems may have more.
+                times = pa.array([(i.mtime_ns or 0) // 1000 for i in found], pa.timestamp("us", "UTC"))
+                yield pa.RecordBatch.from_arrays([pa.array([root + i.path for i in found], pa.string()), pa.array([i.size for i in found], pa.int64()), times], entries.schema.names)
 
-        filesystem, inner = arrow_filesystem(root)
-        infos = filesystem.get_file_info(pafs.FileSelector(inner, recursive=True))
-        for info in infos:
-            if info.type == pafs.FileType.File:
-                yield root + info.path[len(inner.rstrip("/")) :], info.size, info.mtime_ns
-        return
-    if os.path.isfile(root):
-        st = os.stat(root)
-        yield root, st.st_size, st.st_mtime_ns
-        return
-    for dirpath, _, names in os.walk(root):
-        for name in names:
-            p = os.path.join(dirpath, name)
-            st = os.stat(p)
-            yield p, st.st_size, st.st_mtime_ns
-
-
-def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        paths, sizes, mtimes = [], [], []
-        for root in pdf["root"]:
-            for p, size, mt in _walk(root):
-                paths.append(p)
-                sizes.append(size)
-                mtimes.append(pd.Timestamp(mt, unit="ns", tz="UTC"))
-        if paths:
-            yield pd.DataFrame({"path": paths, "length": sizes, "modificationTime": mtimes})
+    return list_folders
 
 
 def inventory(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` (relative to ``root``), ``length`` and ``modificationTime`` of every file under ``root``."""
+    """``path`` (relative to ``root``), ``length`` and ``modificationTime`` of every file under ``root``.
+
+    A root that does not exist has none.
+    """
     base = local_path(root).rstrip("/")
-    if "://" in base:
-        tops = [base]
-    else:
-        tops = [os.path.join(base, n) for n in sorted(os.listdir(base))] if os.path.isdir(base) else []
-    roots = spark.createDataFrame([(t,) for t in tops], "root string")
-    n = max(1, min(len(tops), spark.sparkContext.defaultParallelism))
-    listed = roots.repartition(n).mapInPandas(_list_subtrees, INVENTORY_SCHEMA)
-    return listed.select(relative_to(F.col("path"), base).alias("path"), "length", "modificationTime")
+    schema = "path string, length bigint, modificationTime timestamp"
+    entries = spark.createDataFrame([(base, None, None)], schema).coalesce(1)
+    for level in range(LEVELS + 1):
+        entries = entries.mapInArrow(_open_folders(level == LEVELS), schema)
+        if level < LEVELS:
+            entries = entries.repartition(spark.sparkContext.defaultParallelism)
+    return entries.select(relative_to(F.col("path"), base).alias("path"), "length", "modificationTime")

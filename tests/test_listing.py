@@ -3,7 +3,9 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.sources.listing import inventory
 from landfall.sources.readers import json_scan
 from landfall.streaming.ingest import Ingest, IngestConfig, list_files
 from landfall.streaming.notify import NotificationIngest
@@ -71,3 +73,17 @@ def test_json_types_are_inferred_and_cut_records_kept(spark, tmp_path):
     read = json_scan(spark, [f"{tmp_path}/a.json"], {"price": "double"})
     assert dict(read.dtypes) == {"n": "bigint", "price": "double", "corrupt_record": "string"}
     assert {(r.n, r.price, r.corrupt_record) for r in read.collect()} == {(1, None, None), (None, None, "{"), (2, 3.0, None)}
+
+
+def test_inventory_deals_out_nested_folders(spark, tmp_path):
+    expected = {}
+    for name in ("top.csv", "only/_a.csv", "only/x=1/b c.csv", "only/x=1/empty.csv", *(f"only/x=2/{i}/deep/er/é{i}.csv" for i in range(9))):
+        os.makedirs((tmp_path / name).parent, exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else name)
+        os.utime(tmp_path / name, ns=(1_700_000_000_123_456_789,) * 2)
+        expected[name] = len((tmp_path / name).read_bytes())
+    found = inventory(spark, str(tmp_path)).withColumns({"task": F.spark_partition_id(), "at": F.unix_micros("modificationTime")}).collect()
+    assert {r.path: r.length for r in found} == expected and len(found) == len(expected)
+    assert {r["at"] for r in found} == {1_700_000_000_123_456}
+    assert len({r.task for r in found}) > 2
+    assert inventory(spark, f"{tmp_path}/none").count() == 0
