@@ -24,7 +24,8 @@ LEVELS = 3
 def _open_folders(whole: bool):
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in batches:
-            yield entries.filter(entries["length"].is_valid())
+            files = entries.filter(entries["length"].is_valid())
+            yield pa.RecordBatch.from_arrays(files.columns, files.schema.names)
             for folder in entries.filter(entries["length"].is_null())["path"].to_pylist():
                 filesystem, inner = arrow_filesystem(folder)
                 root = folder.removesuffix(inner)
@@ -44,7 +45,8 @@ def inventory(spark: SparkSession, root: str) -> DataFrame:
     """
     base = local_path(root).rstrip("/")
     schema = "path string, length bigint, modificationTime timestamp"
-    entries = spark.createDataFrame([(base, None, None)], schema).coalesce(1)
+    folder = [F.lit(base).alias("path"), F.lit(None).cast("bigint").alias("length"), F.lit(None).cast("timestamp").alias("modificationTime")]
+    entries = spark.range(1, numPartitions=1).select(*folder)
     for level in range(LEVELS + 1):
         entries = entries.mapInArrow(_open_folders(level == LEVELS), schema)
         if level < LEVELS:
