@@ -6,7 +6,9 @@ executor costs at most the stage that runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm.countjoin import link_documents
@@ -20,10 +22,24 @@ from landfall.session import new_scratch_dir
 SHARD_BYTES = 32 << 20
 
 
+#: Columns that the stages read.
+READ = ("doc_id", "text", "source", "lang")
+
+
+def _passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], test: str | Column) -> DataFrame:
+    """The rows of ``docs`` that pass ``test`` on the columns that ``judge`` adds.
+
+    Columns that no stage reads are packed away meanwhile, as an added one may have the same name.
+    """
+    packed = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in READ)).alias("_packed")
+    judged = judge(docs.select(*(c for c in docs.columns if c in READ), packed)).where(test)
+    return judged.select(*(c if c in READ else F.col(f"_packed.`{c}`").alias(c) for c in docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that are more likely good than not; junk and toxic texts go."""
-    scored = score_quality(docs, good_documents(spark.read.parquet(f"{tables}/labels.parquet")))
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    """Documents that are more likely good than not; junk and toxic texts go. Null texts are judged as empty ones."""
+    labels = good_documents(spark.read.parquet(f"{tables}/labels.parquet"))
+    return _passing(docs, lambda rows: score_quality(rows, labels), "quality_score >= 0.5")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -41,19 +57,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark passage. Text around a passage often gives it away, so the rest goes too.
 
-    A passage has ten words or more: shorter items, such as a mere "yes", also stand in texts that never saw the benchmark.
+    A passage has ten words or more: shorter items, such as a mere "yes", also stand in texts that never saw the benchmark. Null and empty texts stay.
     """
-    found = find_benchmark(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), short_items=False)
-    return found.where(F.size("spans") == 0).select(*docs.columns)
+    benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return _passing(docs, lambda rows: find_benchmark(rows, benchmark, short_items=False), F.size("spans") == 0)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Sources in their target shares; documents may go or repeat."""
+    """Sources in their target shares; documents may go or repeat. Texts without words stay once."""
     return mixed_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents with the shard that each belongs to."""
+    """Documents with the shard that each belongs to; null texts have no bytes."""
     return shard_documents(docs, SHARD_BYTES)
 
 

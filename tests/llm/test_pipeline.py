@@ -1,4 +1,6 @@
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from landfall.llm.decontaminate import find_benchmark
 
 
@@ -29,3 +31,17 @@ def test_stages_take_effect(spark, data_dir):
     assert 0 < out.count() and {"shard", "doc_id", "text"} <= set(out.columns)
     assert out.select("doc_id").distinct().count() == out.select("text").distinct().count()
     assert find_benchmark(out, spark.read.parquet(f"{tables}/benchmark.parquet")).where("size(item_ids) > 0").isEmpty()
+
+
+def test_odd_tables(spark, data_dir):
+    """Null texts, an empty table, and columns named like those that the operators add."""
+    tables = f"{data_dir}/sf0.001"
+    own = {"n_words": F.lit(-1), "spans": F.lit("mine"), "item_ids": F.lit("mine"), "quality_score": F.lit(-2.0), "extra": F.lit("x")}
+    docs = spark.read.parquet(f"{tables}/documents.parquet").withColumns(own)
+    docs = docs.withColumns({c: F.when(F.col("doc_id") % 9 > 0, F.col(c)).alias(c) for c in ("text", "source", "lang", "n_chars")})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, tables)
+        assert kept.columns == docs.columns, name
+        assert {(r.n_words, r.spans, r.item_ids, r.quality_score) for r in kept.collect()} == {(-1, "mine", "mine", -2.0)}, name
+        assert stage(spark, docs.limit(0), tables).count() == 0, name
+    assert corpus_pipeline.shard(spark, docs, tables).count() == docs.count()
