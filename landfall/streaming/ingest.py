@@ -31,7 +31,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark import StorageLevel
@@ -42,14 +42,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions import jsonbind
-from landfall.functions.csvtext import HEADER_SCHEMA, normalise_names, read_headers
+from landfall.functions.csvtext import normalise_names
 from landfall.functions.globs import name_matches
 from landfall.functions.paths import file_name, is_hidden_name, local_path, partition_value, path_key, relative_to, strip_scheme
-from landfall.functions.typing import merge_types, parses_as, rescue_json, spark_type, value_type
+from landfall.functions.typing import merge_types, spark_type, value_type
 from landfall.operators.admission import parse_bytes, plan_chunks
-from landfall.operators.binding import Binder, csv_group
+from landfall.operators.binding import Binder
 from landfall.operators.schema_store import SchemaStore, SchemaVersion
-from landfall.operators.tables import BatchCommitter, Output, add_missing_columns, point_table, refresh, register_table
+from landfall.operators.tables import BatchCommitter, Output, point_table, refresh, register_table
 from landfall.session import HadoopFS
 from landfall.sources.listing import inventory
 
