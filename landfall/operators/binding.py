@@ -20,6 +20,13 @@ from landfall.functions.csvtext import HEADER_SCHEMA, normalise_names, read_head
 from landfall.functions.paths import escape_glob, partition_value, path_key
 from landfall.functions.typing import merge_types, parses_as, rescue_json, value_type
 from landfall.operators.schema_store import SchemaVersion
+from landfall.sources.csvparts import PART_BYTES, csv_fields
+
+
+#: How Spark's CSV reader takes the files of a load.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
+#: Files from this size on are read by many tasks; for smaller ones, cutting them up costs more than it saves.
+LARGE_FILE = 4 * PART_BYTES
 
 
 def csv_group(spark: SparkSession, paths: list[str], n_fields: int) -> DataFrame:
@@ -30,12 +37,20 @@ def csv_group(spark: SparkSession, paths: list[str], n_fields: int) -> DataFrame
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(n_fields)])
     return (
         spark.read.schema(schema)
-        .options(header=True, multiLine=True, escape='"', mode="PERMISSIVE", encoding="UTF-8")
+        .options(**CSV_OPTIONS)
         .csv([escape_glob(p) for p in paths])
         .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
     )
 
 
+def large_csv_group(spark: SparkSession, lengths: dict[str, int], n_fields: int) -> DataFrame:
+    """What :func:`csv_group` gives, with many tasks for each file. ``_row`` is the record's position in bytes."""
+    files = spark.createDataFrame(list(lengths.items()), "path string, length bigint")
+    rows = csv_fields(files, n_fields, CSV_OPTIONS)
+    # Spark gives the names of files percent-encoded.
+    return rows.select(*(f"_c{i}" for i in range(n_fields)), F.replace("path", F.lit("%"), F.lit("%25")).alias("_file"), F.col("position").alias("_row"))
+
+
 class Binder:
     """Reads files and binds them to a stored schema version."""
 
@@ -91,13 +106,20 @@ class Binder:
         )
         return {r["path"]: list(r["keys"]) for r in keys}
 
-    def bind_csv_files(self, layouts: dict[str, list[str] | None], sv: SchemaVersion) -> DataFrame:
-        """The records of all files in ``layouts``, which gives each file's header; files without one have none."""
+    def bind_csv_files(self, layouts: dict[str, list[str] | None], sv: SchemaVersion, lengths: dict[str, int] | None = None) -> DataFrame:
+        """The records of all files in ``layouts``, which gives each file's header; files without one have none.
+
+        Large files are read by many tasks if ``lengths`` tells which they are.
+        """
+        large = {path: length for path, length in (lengths or {}).items() if length >= LARGE_FILE}
         groups: dict[tuple, list[str]] = {}
         for path, header in layouts.items():
             if header:
-                groups.setdefault(tuple(header), []).append(path)
-        parts = [self.bind_csv(paths, list(header), sv) for header, paths in groups.items()]
+                groups.setdefault((path in large, *header), []).append(path)
+        parts = []
+        for (is_large, *header), paths in groups.items():
+            records = large_csv_group(self.spark, {p: large[p] for p in paths}, len(header)) if is_large else None
+            parts.append(self.bind_csv(paths, header, sv, records))
         if not parts:
             return self.spark.createDataFrame([], self.bound_schema(sv))
         return functools.reduce(DataFrame.unionByName, parts)
@@ -106,8 +128,8 @@ class Binder:
         places = [T.StructField("_file", T.StringType())] + [T.StructField("_row", T.LongType())] * self.positions
         return T.StructType([*sv.schema.fields, *places])
 
-    def bind_csv(self, paths: list[str], header: list[str], sv: SchemaVersion) -> DataFrame:
-        df = csv_group(self.spark, paths, len(header))
+    def bind_csv(self, paths: list[str], header: list[str], sv: SchemaVersion, records: DataFrame | None = None) -> DataFrame:
+        df = csv_group(self.spark, paths, len(header)) if records is None else records
         index = {h.strip().lower(): i for i, h in enumerate(header)}
         known = {f.name.lower() for f in sv.schema.fields}
         cols, pairs = [], []

@@ -619,7 +619,7 @@ class Ingest:
         loaded = [f for f in chunk if status.get(f["path"]) == "loaded" and f["length"] > 0]
         bad = None
         if cfg.file_format == "csv":
-            data = self.binder.bind_csv_files({f["path"]: layouts.get(f["path"]) for f in loaded}, sv)
+            data = self.binder.bind_csv_files({f["path"]: layouts.get(f["path"]) for f in loaded}, sv, {f["path"]: f["length"] for f in loaded})
         elif loaded:
             data, bad = self.binder.bind_json([f["path"] for f in loaded], sv)
         else:
