@@ -129,6 +129,23 @@ def register_table(
     add_missing_columns(spark, name, schema)
 
 
+def replace_types(spark: SparkSession, name: str, location: str, schema: T.StructType, partition_by: tuple[str, ...] = ()) -> None:
+    """Let ``name`` stand for the files at ``location`` if columns have other types there.
+
+    Spark cannot change a column's type, so a new entry takes the old one's name. Files stay. Between the
+    two steps the name is missing for a moment; reading by location works throughout.
+    """
+    if not spark.catalog.tableExists(name):
+        return
+    have = {f.name.lower(): f.dataType.simpleString() for f in spark.table(name).schema.fields}
+    if all(have.get(f.name.lower(), f.dataType.simpleString()) == f.dataType.simpleString() for f in schema.fields):
+        return
+    fresh = f"{name}_{uuid.uuid4().hex[:8]}"
+    register_table(spark, fresh, location, schema, partition_by)
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"ALTER TABLE {fresh} RENAME TO {name}")
+
+
 def add_missing_columns(spark: SparkSession, name: str, schema: T.StructType) -> list[str]:
     """``ALTER TABLE ADD COLUMNS`` for fields of ``schema`` the table lacks (matched ignoring case)."""
     have = {f.name.lower() for f in spark.table(name).schema.fields}

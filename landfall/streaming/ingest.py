@@ -49,7 +49,7 @@ from landfall.functions.typing import merge_types, spark_type, value_type
 from landfall.operators.admission import parse_bytes, plan_chunks
 from landfall.operators.binding import Binder
 from landfall.operators.schema_store import SchemaStore, SchemaVersion
-from landfall.operators.tables import BatchCommitter, Output, point_table, refresh, register_table
+from landfall.operators.tables import BatchCommitter, Output, point_table, refresh, register_table, replace_types
 from landfall.session import HadoopFS
 from landfall.sources.listing import inventory
 
@@ -230,7 +230,11 @@ class Ingest:
     # ----------------------------------------------------------------- schema
     def schema_version(self) -> SchemaVersion:
         """The stored schema, initialising version 0 at first start."""
+        moved = self._last_move().get("schema")
         sv = self.store.latest()
+        if moved and SchemaVersion.from_json(moved).version > sv.version:
+            # The data were replaced, and the process ended before it stored their schema.
+            sv = self.store.put(SchemaVersion.from_json(moved))
         if sv is not None:
             return sv
         return self.store.put(self._initial_schema())
@@ -505,8 +509,11 @@ class Ingest:
     # ------------------------------------------------------------- data folder
     def data_location(self) -> str:
         """The folder that holds the table's data: ``location``, or where :meth:`replace_data` last put them."""
+        return self._last_move().get("location", self.cfg.location.rstrip("/"))
+
+    def _last_move(self) -> dict:
         moves = self.fs.list_names(f"{self.state_dir}/data")
-        return json.loads(self.fs.read_text(f"{self.state_dir}/data/{moves[-1]}"))["location"] if moves else self.cfg.location.rstrip("/")
+        return json.loads(self.fs.read_text(f"{self.state_dir}/data/{moves[-1]}")) if moves else {}
 
     def _mark_sink(self, location: str) -> None:
         self.fs.mkdirs(f"{location.rstrip('/')}/_commits")
@@ -514,23 +521,25 @@ class Ingest:
 
     def _register(self, sv: SchemaVersion) -> None:
         table, parts, location = self.cfg.table, tuple(self.cfg.partition_columns), self.data_location()
+        replace_types(self.spark, table, location, self._table_schema(sv), parts)
         register_table(self.spark, table, location, self._table_schema(sv), parts)
         if location != self.cfg.location.rstrip("/"):
             point_table(self.spark, table, location)
         refresh(self.spark, table, partitioned=bool(parts))
 
-    def replace_data(self, change: Callable[[DataFrame], DataFrame], sv: SchemaVersion | None = None) -> str:
+    def replace_data(self, change: Callable[[DataFrame], DataFrame], sv: SchemaVersion | None = None, retyped: bool = False) -> str:
         """Write what ``change`` makes of the table's rows to a new folder, which then is the table.
 
         Readers by name see all old files or all new ones. The stream goes on from its
         checkpoint and appends to the new folder; old files stay where they are. ``sv`` is the
         schema of the new rows if it differs; it is stored first, so that after a crash in
-        between the change can be made again. Returns the new folder.
+        between the change can be made again. If it gives columns other types (``retyped``), old
+        rows do not fit it, so it is stored together with the new folder. Returns the new folder.
         """
         with self.lock:
             self.committer.finish_pending()
             rows = change(self.read_location())
-            if sv is not None:
+            if sv is not None and not retyped:
                 self.store.put(sv)
             self._fault("before_replace")
             target = f"{self.cfg.location.rstrip('/')}_{uuid.uuid4().hex[:12]}"
@@ -541,10 +550,13 @@ class Ingest:
             self._mark_sink(target)
             self.fs.mkdirs(f"{self.state_dir}/data")
             number = len(self.fs.list_names(f"{self.state_dir}/data"))
-            if not self.fs.write_text_atomic(f"{self.state_dir}/data/{number:08d}.json", json.dumps({"location": target})):
+            move = {"location": target} | ({"schema": sv.to_json()} if retyped else {})
+            if not self.fs.write_text_atomic(f"{self.state_dir}/data/{number:08d}.json", json.dumps(move)):
                 raise OSError(f"the move of {self.cfg.location} to {target} could not be recorded")
+            self._fault("after_replace")
+            version = self.schema_version()
             if self.cfg.table:
-                self._register(self.store.latest())
+                self._register(version)
             return target
 
     # ------------------------------------------------------------------ drift
