@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ from pyspark.sql import types as T
 
 from landfall.session import HadoopFS
 
+#: Files of a commit that are renamed at the same time.
+RENAMES = 16
+
 
 @dataclass
 class Output:
@@ -62,15 +67,21 @@ class BatchCommitter:
         return self.fs.exists(f"{self.commit_dir}/{key}.done")
 
     def _finish(self, key: str, moves: list[tuple[str, str]]) -> None:
-        for i, (src, dst) in enumerate(moves):
+        def move(step: tuple[str, str]) -> None:
+            src, dst = step
             if self.fs.exists(dst):
-                continue
-            parent = dst.rsplit("/", 1)[0]
-            self.fs.mkdirs(parent)
+                return
+            self.fs.mkdirs(dst.rsplit("/", 1)[0])
             if not self.fs.rename(src, dst):
                 raise OSError(f"batch {key} is not complete: {src} could not be renamed to {dst}")
-            if i == 0:
-                self.fault("mid_rename")
+
+        if moves:
+            move(moves[0])
+            self.fault("mid_rename")
+        # Outputs become visible one after another, in their order; the files of one, side by side.
+        with ThreadPoolExecutor(RENAMES) as pool:
+            for _, steps in groupby(moves[1:], key=lambda step: step[0].partition("/_attempts/")[0]):
+                list(pool.map(move, steps))
         self.fs.write_text_atomic(f"{self.commit_dir}/{key}.done", "{}")
 
     def finish_pending(self) -> None:
