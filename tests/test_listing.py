@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from landfall.operators.binding import csv_group
 from landfall.sources.listing import inventory
 from landfall.sources.readers import json_scan
 from landfall.streaming.ingest import Ingest, IngestConfig, list_files
@@ -87,3 +88,18 @@ def test_inventory_deals_out_nested_folders(spark, tmp_path):
     assert {r["at"] for r in found} == {1_700_000_000_123_456}
     assert len({r.task for r in found}) > 2
     assert inventory(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_listing_takes_few_tasks(spark, ingest, tmp_path):
+    make, put = ingest
+    for i in range(40):
+        put(f"f{i}.csv", f"a\n{i}\n", 1000 + i)
+    make()
+    context = spark.sparkContext
+    context.setJobGroup("named files", "read files by name")
+    rows = csv_group(spark, [f"{tmp_path}/in/f{i}.csv" for i in range(40)], 1)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("named files") for stage in tracker.getJobInfo(job).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+    assert rows.count() == 40
