@@ -49,3 +49,18 @@ def test_running_stream_takes_each_path_once(spark, tmp_path):
     loader.run_available_now()
     assert sorted(r.a for r in loader.table_df().collect()) == ["1", "2", "3"]
     assert loader.ledger().count() == 3
+
+
+def test_preview_reads_no_further_than_it_must(spark, tmp_path):
+    os.makedirs(tmp_path / "in")
+    for i in range(9):
+        (tmp_path / f"in/f{i}.csv").write_text(f"a\n{i}\n{i}\n")
+        os.utime(tmp_path / f"in/f{i}.csv", (1000 + i, 1000 + i))
+    loader = _loader(spark, tmp_path, sample_files=2)
+    loader.schema_version()
+    asked = []
+    headers = loader.binder.headers
+    loader.binder.headers = lambda paths: asked.extend(paths) or headers(paths)
+    assert {r.a for r in loader.preview(5).collect()} <= {"0", "1", "2", "3"} and len(asked) == 4
+    assert loader.preview(5).count() == 5
+    assert loader.preview(100).count() == 18 and not spark.streams.active
