@@ -62,5 +62,6 @@ def test_preview_reads_no_further_than_it_must(spark, tmp_path):
     headers = loader.binder.headers
     loader.binder.headers = lambda paths: asked.extend(paths) or headers(paths)
     assert {r.a for r in loader.preview(5).collect()} <= {"0", "1", "2", "3"} and len(asked) == 4
+    assert len(list(tmp_path.glob("checkpoint-preview-*/commits/[0-9]*"))) == 1
     assert loader.preview(5).count() == 5
     assert loader.preview(100).count() == 18 and not spark.streams.active
