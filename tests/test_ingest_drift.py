@@ -9,7 +9,10 @@ import time
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from landfall.operators.binding import Binder
+from landfall.operators.schema_store import SchemaVersion
 from landfall.streaming.ingest import Ingest, IngestConfig
 
 DRIFT = [
@@ -118,3 +121,16 @@ def test_crash_after_write_before_progress_is_replayed_once(spark, tmp_path):
         ing.run_available_now()
     ing.run_available_now()
     assert ing.read_location().count() == 7
+
+
+def test_files_with_different_headers_are_one_read(spark, tmp_path):
+    texts = {"a b.csv": "id,n\n1,2\n", "[v1].csv": "N,Id,extra\nx,3,more\n", "c.csv": "ID\n4\n", "d%20.csv": "other,id\n,5,6\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    binder = Binder(spark, rescue_extras=True)
+    layouts = binder.headers([f"{tmp_path}/{name}" for name in texts])
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.IntegerType()), T.StructField("_rescued", T.StringType())])
+    rows = binder.bind_csv_files(layouts, SchemaVersion(0, schema, "_rescued"))
+    assert {(r._file.rpartition("/")[2], r.id, r.n, r._rescued) for r in rows.collect()} == {
+        ("a b.csv", "1", 2, None), ("[v1].csv", "3", None, '{"N":"x","extra":"more"}'), ("c.csv", "4", None, None), ("d%20.csv", "5", None, None)}
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count(" csv") == 1
